@@ -62,7 +62,7 @@ def parse_iso_timestamp(c) -> Column:
 
 def acquired_at(acq_date, acq_time) -> Column:
     """Acquisition instant from ``yyyy-MM-dd`` text and ``HHmm`` as a number; null if invalid."""
-    d = F.try_to_date(_col(acq_date), F.lit("yyyy-MM-dd"))
+    d = F.try_to_date(_col(acq_date), "yyyy-MM-dd")
     t = _col(acq_time)
     hh, mm = F.floor(t / 100), t % 100
     ok = d.isNotNull() & t.isNotNull() & (t >= 0) & (hh < 24) & (mm < 60)

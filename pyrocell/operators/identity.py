@@ -2,8 +2,8 @@
 
 The feed returns the same detection in up to 16 consecutive fetches.  A detection is identified
 by (latitude, longitude, acq_date, acq_time, satellite); nulls compare equal.  Rows are
-partitioned once by identity, then aggregated per (identity, fetch) and per identity without
-a second shuffle.
+aggregated per (identity, fetch) and then per identity; both steps combine partially before
+their shuffle, so a heavily repeated identity never gathers whole in one task.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def detection_history(fires: DataFrame) -> DataFrame:
     labels); ``first_seen`` (least ingestion_time); and ``first_source_row``, ``first_frp``,
     ``first_confidence`` from its first fetch (least label, then least source_row).
     """
-    valid = fires.where(valid_point()).repartition(*IDENTITY)
+    valid = fires.where(valid_point())
     per_fetch = valid.groupBy(*IDENTITY, "snapshot").agg(
         F.max(F.struct("source_row", *CURRENT_VALUES)).alias("_last"),
         F.min(F.struct("source_row", "frp", "confidence")).alias("_first"),
