@@ -2,9 +2,9 @@
 
 from pyrocell.sources.tables import read_table
 from pyrocell.sources.snapshots import list_snapshots, latest_snapshot, read_latest_snapshot, rows_of_latest_label
-from pyrocell.sources.feed_csv import parse_feed_lines, read_feed_files, feed_lines_from_text
+from pyrocell.sources.feed_csv import parse_feed_lines, parse_feed_files, read_feed_files, feed_lines_from_text
 
 __all__ = [
     "read_table", "list_snapshots", "latest_snapshot", "read_latest_snapshot", "rows_of_latest_label",
-    "parse_feed_lines", "read_feed_files", "feed_lines_from_text",
+    "parse_feed_lines", "parse_feed_files", "read_feed_files", "feed_lines_from_text",
 ]

@@ -28,22 +28,12 @@ def split_csv_line(line: Column) -> Column:
         F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')).otherwise(x))
 
 
-def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed detections and rejected lines from ``(file, line_no, line)`` rows.
-
-    Line 1 of each file is its header.  A later line that is empty is skipped.  A line parses
-    when it has as many fields as the header and every numeric field is empty or a number
-    (``acq_time`` an integer).  Rejects carry ``reason`` ``field_count`` or ``bad_number`` and
-    the line without its trailing carriage return.
-    """
-    text = lines.select("file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
-    headers = text.where(F.col("line_no") == 1).select(
-        "file", split_csv_line(F.col("line")).alias("_header"))
-    headers = headers.select(
-        "file", F.size("_header").alias("_n_header"),
-        *[F.array_position("_header", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in FEED_COLUMNS])
-    body = text.where((F.col("line_no") > 1) & (F.length("line") > 0))
-    joined = body.join(headers, "file", "inner").withColumn("_f", split_csv_line(F.col("line")))
+def _parse_against_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse body lines that carry their file's split header in ``_header``."""
+    staged = lines.select(
+        "file", "line_no", "line", F.size("_header").alias("_n_header"),
+        *[F.array_position("_header", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in FEED_COLUMNS],
+        split_csv_line(F.col("line")).alias("_f"))
 
     def field(name: str) -> Column:
         pos = F.col(f"_pos_{name}")
@@ -56,11 +46,11 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             v = field(name)
             pattern = INTEGER_TEXT if dtype.typeName() == "long" else DECIMAL_TEXT
             number_ok = number_ok & (v.isNull() | (v == "") | v.rlike(pattern))
-    reason = F.when(~count_ok, F.lit("field_count")).when(~number_ok, F.lit("bad_number"))
-    staged = joined.withColumn("_reason", reason)
+    staged = staged.withColumn(
+        "_reason", F.when(~count_ok, F.lit("field_count")).when(~number_ok, F.lit("bad_number")))
 
     def typed(name: str, dtype) -> Column:
-        v = F.when(count_ok, field(name))
+        v = field(name)
         v = F.when(v != "", v)
         return v.cast(dtype).alias(name) if name in NUMERIC else v.alias(name)
 
@@ -71,6 +61,33 @@ def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
+def parse_feed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed detections and rejected lines from ``(file, line_no, line)`` rows.
+
+    Line 1 of each file is its header.  A later line that is empty is skipped.  A line parses
+    when it has as many fields as the header and every numeric field is empty or a number
+    (``acq_time`` an integer).  Rejects carry ``reason`` ``field_count`` or ``bad_number`` and
+    the line without its trailing carriage return.  Lines meet their header through one join on
+    ``file`` (one header row per file).
+    """
+    text = lines.select("file", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+    headers = text.where(F.col("line_no") == 1).select("file", split_csv_line(F.col("line")).alias("_header"))
+    body = text.where((F.col("line_no") > 1) & (F.length("line") > 0))
+    return _parse_against_header(body.join(headers, "file", "inner"))
+
+
+def parse_feed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``parse_feed_lines`` for whole files given as ``(file, value)`` rows; no join needed,
+    so it also runs on a stream of arriving files."""
+    lines = files.select("file", F.split("value", "\n", -1).alias("_lines"))
+    lines = lines.select("file", split_csv_line(F.regexp_replace(F.col("_lines")[0], "\r$", "")).alias("_header"),
+                         F.posexplode("_lines").alias("_pos", "line"))
+    body = lines.select("file", (F.col("_pos") + 1).cast("long").alias("line_no"),
+                        F.regexp_replace("line", "\r$", "").alias("line"), "_header")
+    body = body.where((F.col("line_no") > 1) & (F.length("line") > 0))
+    return _parse_against_header(body)
+
+
 def feed_lines_from_text(files: DataFrame) -> DataFrame:
     """``(file, line_no, line)`` from rows of whole files (``file``, ``value``), line numbers from 1."""
     return files.select("file", F.posexplode(F.split("value", "\n", -1)).alias("_pos", "line")).select(
@@ -78,7 +95,9 @@ def feed_lines_from_text(files: DataFrame) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the CSV feed files under ``path``; each file is read whole to number its lines."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    """The CSV feed files under ``path`` as ``(file, value)`` rows, one per whole file.
+
+    A file is read whole so its lines keep their numbers; feed files are bounded shards.
+    """
+    return spark.read.option("wholetext", "true").text(path).select(
         F.col("_metadata.file_name").alias("file"), "value")
-    return feed_lines_from_text(files)
