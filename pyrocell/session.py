@@ -26,13 +26,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "pyrocell") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "pyrocell",
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session for tests and small runs; clusters bring their own session."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
