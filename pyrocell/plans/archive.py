@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from pyrocell.functions.sql_text import portable_nan_checks
 from pyrocell.functions.dates import julian_to_calendar_date, julian_to_reference_date
 from pyrocell.functions.labels import normalize_label as tidy_label
 from pyrocell.functions.grid import is_missing
@@ -215,3 +216,83 @@ def approx_archive_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     a = _archive(spark, folder)
     return (a.where(F.col("FOD_ID").isNotNull()).groupBy("STATE")
             .agg(F.approx_count_distinct("FOD_ID", rsd=0.01).cast("double").alias("n_ids")))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+# DuckDB has no initcap: the label is split on spaces, each word's first letter upper-cased.
+
+_TIDY_SQL = ("CASE WHEN STAT_CAUSE_DESCR IS NULL THEN NULL ELSE array_to_string(list_transform("
+             "string_split(trim(lower(STAT_CAUSE_DESCR), ' '), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ') END")
+_REF_DATE_SQL = ("CASE WHEN DISCOVERY_DATE >= 1721425.5 AND DISCOVERY_DATE < 5373484.5 THEN "
+                 "DATE '1858-11-16' + CAST(trunc(DISCOVERY_DATE - 2400000.5) AS INTEGER) END")
+_ARCHIVE_VALID_SQL = ("LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND FIRE_SIZE IS NOT NULL AND FIRE_YEAR IS NOT NULL "
+                      "AND NOT isnan(LATITUDE) AND NOT isnan(LONGITUDE) AND NOT isnan(FIRE_SIZE) "
+                      "AND LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180 AND FIRE_SIZE > 0")
+
+ARCHIVE_CLEAN_SQL = f"""
+SELECT FOD_ID, FIRE_YEAR, DISCOVERY_DATE, {_TIDY_SQL} AS STAT_CAUSE_DESCR, FIRE_SIZE, FIRE_SIZE_CLASS,
+       LATITUDE, LONGITUDE, STATE, {_REF_DATE_SQL} AS DISCOVERY_DATE_CONVERTED, CONT_DATE
+FROM (SELECT *, row_number() OVER (PARTITION BY FOD_ID ORDER BY FIRE_YEAR NULLS FIRST, DISCOVERY_DATE NULLS FIRST,
+        STAT_CAUSE_DESCR NULLS FIRST, FIRE_SIZE NULLS FIRST, FIRE_SIZE_CLASS NULLS FIRST, LATITUDE NULLS FIRST,
+        LONGITUDE NULLS FIRST, STATE NULLS FIRST, CONT_DATE NULLS FIRST) AS _rn
+      FROM fire_archive WHERE {_ARCHIVE_VALID_SQL})
+WHERE _rn = 1
+"""
+
+HISTORICAL_FIRES_SQL = f"""
+SELECT FOD_ID, FIRE_YEAR, DISCOVERY_DATE, {_TIDY_SQL} AS STAT_CAUSE_DESCR, FIRE_SIZE, FIRE_SIZE_CLASS,
+       LATITUDE, LONGITUDE, STATE, {_REF_DATE_SQL} AS DISCOVERY_DATE_CONVERTED
+FROM (SELECT *, row_number() OVER (PARTITION BY FOD_ID ORDER BY FIRE_YEAR NULLS FIRST, DISCOVERY_DATE NULLS FIRST,
+        STAT_CAUSE_DESCR NULLS FIRST, FIRE_SIZE NULLS FIRST, FIRE_SIZE_CLASS NULLS FIRST, LATITUDE NULLS FIRST,
+        LONGITUDE NULLS FIRST, STATE NULLS FIRST) AS _rn
+      FROM fire_archive WHERE {_ARCHIVE_VALID_SQL})
+WHERE _rn = 1
+"""
+
+ARCHIVE_REJECTS_SQL = """
+SELECT FOD_ID, FPA_ID, CASE
+  WHEN LATITUDE IS NULL OR LONGITUDE IS NULL OR FIRE_SIZE IS NULL OR FIRE_YEAR IS NULL
+       OR isnan(LATITUDE) OR isnan(LONGITUDE) OR isnan(FIRE_SIZE) THEN 'missing_value'
+  WHEN NOT (LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180) THEN 'bad_coordinates'
+  ELSE 'non_positive_size' END AS reason
+FROM fire_archive
+WHERE LATITUDE IS NULL OR LONGITUDE IS NULL OR FIRE_SIZE IS NULL OR FIRE_YEAR IS NULL
+   OR isnan(LATITUDE) OR isnan(LONGITUDE) OR isnan(FIRE_SIZE)
+   OR NOT (LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180) OR NOT (FIRE_SIZE > 0)
+"""
+
+ARCHIVE_CAUSE_YEAR_SQL = f"""
+SELECT FIRE_YEAR, STAT_CAUSE_DESCR, count(*) AS n_fires, sum(FIRE_SIZE) AS total_acres, max(FIRE_SIZE) AS max_acres
+FROM ({ARCHIVE_CLEAN_SQL}) GROUP BY FIRE_YEAR, STAT_CAUSE_DESCR
+"""
+
+ARCHIVE_SIZE_CLASS_PROFILE_SQL = f"""
+SELECT FIRE_SIZE_CLASS, count(*) AS n_fires, min(FIRE_SIZE) AS min_acres, max(FIRE_SIZE) AS max_acres,
+       quantile_disc(FIRE_SIZE, 0.5) AS median_acres
+FROM ({ARCHIVE_CLEAN_SQL}) GROUP BY FIRE_SIZE_CLASS
+"""
+
+ARCHIVE_DUPLICATE_REPORT_SQL = """
+WITH r AS (SELECT FOD_ID, count(*) AS n_rows FROM fire_archive WHERE FOD_ID IS NOT NULL GROUP BY FOD_ID),
+     v AS (SELECT FOD_ID, count(*) AS n_versions
+           FROM (SELECT DISTINCT * FROM fire_archive WHERE FOD_ID IS NOT NULL) GROUP BY FOD_ID)
+SELECT r.FOD_ID, n_rows, n_versions, n_versions > 1 AS conflicting
+FROM r JOIN v ON r.FOD_ID = v.FOD_ID WHERE n_rows > 1
+"""
+
+JULIAN_TO_DATE_SQL = """
+SELECT discovery_date,
+       CASE WHEN discovery_date >= 1721425.5 AND discovery_date < 5373484.5
+            THEN DATE '1970-01-01' + CAST(floor(discovery_date - 2440587.5) AS INTEGER) END AS calendar_date,
+       CASE WHEN discovery_date >= 1721425.5 AND discovery_date < 5373484.5
+            THEN DATE '1858-11-16' + CAST(trunc(discovery_date - 2400000.5) AS INTEGER) END AS reference_date
+FROM (SELECT DISTINCT DISCOVERY_DATE AS discovery_date FROM fire_archive WHERE DISCOVERY_DATE IS NOT NULL)
+"""
+
+NORMALIZE_LABEL_SQL = f"""
+SELECT raw, {_TIDY_SQL.replace('STAT_CAUSE_DESCR', 'raw')} AS label
+FROM (SELECT DISTINCT STAT_CAUSE_DESCR AS raw FROM fire_archive WHERE STAT_CAUSE_DESCR IS NOT NULL)
+"""
+
+for _name in [n for n in list(globals()) if n.endswith("_SQL") and not n.startswith("_")]:
+    globals()[_name] = portable_nan_checks(globals()[_name])

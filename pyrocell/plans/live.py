@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from pyrocell.functions.sql_text import portable_nan_checks
 from pyrocell.functions.grid import grid_cell, is_missing
 from pyrocell.functions.dates import snapshot_label
 from pyrocell.functions.json_codec import json_object, extract_weather_measures
@@ -212,3 +213,100 @@ def encode_weather_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every weather reading as a weather-topic JSON message."""
     (weather,) = _tables(spark, folder, "weather_readings")
     return weather_messages_of(weather)
+
+
+# --- reference SQL (DuckDB) stating the same results over the same tables -------------------------
+# Rounding goes through DECIMAL so ties round away from zero on the value as written.
+
+_CELL_SQL = ("CASE WHEN NOT isnan(latitude) THEN CAST(round(TRY_CAST(latitude AS DECIMAL(18,8)), 2) AS DOUBLE) END AS lat_round, "
+             "CASE WHEN NOT isnan(longitude) THEN CAST(round(TRY_CAST(longitude AS DECIMAL(18,8)), 2) AS DOUBLE) END AS lon_round")
+_VALID_SQL = ("latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude) "
+              "AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+_FIRE_FIELDS_SQL = "latitude, longitude, bright_ti4, confidence, frp, daynight, acq_date, acq_time, ingestion_time"
+
+FIRES_CLEAN_SQL = f"SELECT DISTINCT {_CELL_SQL}, {_FIRE_FIELDS_SQL} FROM fire_detections WHERE {_VALID_SQL}"
+
+WEATHER_CLEAN_SQL = (f"SELECT DISTINCT {_CELL_SQL}, temperature, humidity, wind_speed, pressure FROM weather_readings "
+                     "WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)")
+
+FIRE_WEATHER_SQL = f"""
+WITH f AS (SELECT DISTINCT {_CELL_SQL}, {_FIRE_FIELDS_SQL} FROM fire_detections
+           WHERE snapshot = (SELECT max(snapshot) FROM fire_detections) AND {_VALID_SQL}),
+     w AS (SELECT DISTINCT {_CELL_SQL}, temperature, humidity, wind_speed, pressure FROM weather_readings
+           WHERE snapshot = (SELECT max(snapshot) FROM weather_readings)
+             AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude))
+SELECT f.*, w.temperature, w.humidity, w.wind_speed, w.pressure
+FROM f LEFT JOIN w ON f.lat_round = w.lat_round AND f.lon_round = w.lon_round
+"""
+
+FIRE_WEATHER_BY_SNAPSHOT_SQL = f"""
+WITH f AS (SELECT DISTINCT snapshot, {_CELL_SQL}, {_FIRE_FIELDS_SQL} FROM fire_detections WHERE {_VALID_SQL}),
+     w AS (SELECT DISTINCT snapshot, {_CELL_SQL}, temperature, humidity, wind_speed, pressure FROM weather_readings
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude))
+SELECT f.*, w.temperature, w.humidity, w.wind_speed, w.pressure
+FROM f LEFT JOIN w ON f.snapshot = w.snapshot AND f.lat_round = w.lat_round AND f.lon_round = w.lon_round
+"""
+
+SNAPSHOT_INVENTORY_SQL = """
+WITH f AS (SELECT snapshot, count(*) AS fire_rows, max(ingestion_time) AS fire_ingestion_time
+           FROM fire_detections GROUP BY snapshot),
+     w AS (SELECT snapshot, count(*) AS weather_rows FROM weather_readings GROUP BY snapshot)
+SELECT coalesce(f.snapshot, w.snapshot) AS snapshot, coalesce(fire_rows, 0) AS fire_rows,
+       coalesce(weather_rows, 0) AS weather_rows, fire_ingestion_time
+FROM f FULL OUTER JOIN w ON f.snapshot = w.snapshot
+"""
+
+GRID_KEY_SQL = """
+SELECT source_row,
+       CASE WHEN NOT isnan(latitude) THEN CAST(round(TRY_CAST(latitude AS DECIMAL(18,8)), 2) AS DOUBLE) END AS lat_round,
+       CASE WHEN NOT isnan(longitude) THEN CAST(round(TRY_CAST(longitude AS DECIMAL(18,8)), 2) AS DOUBLE) END AS lon_round
+FROM fire_detections
+"""
+
+VALIDATE_FIRE_FEED_SQL = """
+SELECT source_row, snapshot,
+       CASE WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing_coordinates'
+            ELSE 'bad_coordinates' END AS reason
+FROM fire_detections
+WHERE latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude)
+   OR NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+"""
+
+FIRST_FIRES_PER_FETCH_SQL = """
+SELECT snapshot, source_row, position FROM (
+  SELECT snapshot, source_row, row_number() OVER (PARTITION BY snapshot ORDER BY source_row) AS position
+  FROM fire_detections) WHERE position <= 200
+"""
+
+WEATHER_CELL_CONFLICTS_SQL = f"""
+WITH w AS (SELECT DISTINCT snapshot, {_CELL_SQL}, temperature, humidity, wind_speed, pressure FROM weather_readings
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude))
+SELECT snapshot, lat_round, lon_round, count(*) AS n_readings, min(temperature) AS min_temperature,
+       max(temperature) AS max_temperature
+FROM w GROUP BY snapshot, lat_round, lon_round HAVING count(*) > 1
+"""
+
+WEATHER_COVERAGE_SQL = f"""
+WITH f AS (SELECT DISTINCT snapshot, {_CELL_SQL}, {_FIRE_FIELDS_SQL} FROM fire_detections WHERE {_VALID_SQL}),
+     w AS (SELECT DISTINCT snapshot, {_CELL_SQL} FROM weather_readings
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+     c AS (SELECT f.snapshot, count(*) AS clean_fires, count(w.snapshot) AS matched
+           FROM f LEFT JOIN w ON f.snapshot = w.snapshot AND f.lat_round = w.lat_round AND f.lon_round = w.lon_round
+           GROUP BY f.snapshot),
+     l AS (SELECT DISTINCT snapshot FROM fire_detections)
+SELECT l.snapshot, coalesce(clean_fires, 0) AS clean_fires, coalesce(matched, 0) AS matched,
+       CASE WHEN coalesce(clean_fires, 0) > 0 THEN matched / clean_fires END AS share
+FROM l LEFT JOIN c ON l.snapshot = c.snapshot
+"""
+
+EXTRACT_WEATHER_JSON_SQL = """
+SELECT response_id,
+       CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS temperature,
+       CAST(CAST(json_extract(body, '$.main.humidity') AS DOUBLE) AS BIGINT) AS humidity,
+       CAST(json_extract(body, '$.wind.speed') AS DOUBLE) AS wind_speed,
+       CAST(CAST(json_extract(body, '$.main.pressure') AS DOUBLE) AS BIGINT) AS pressure
+FROM weather_responses WHERE status = 200
+"""
+
+for _name in [n for n in list(globals()) if n.endswith("_SQL") and not n.startswith("_")]:
+    globals()[_name] = portable_nan_checks(globals()[_name])
