@@ -55,3 +55,44 @@ MERGED_COLUMNS = IDENTITY + ["bright_ti4", "bright_ti5", "frp", "confidence", "d
 def current_detections(fires: DataFrame) -> DataFrame:
     """The keyed table of current detections: what upserting every fetch in label order leaves."""
     return detection_history(fires).select(*MERGED_COLUMNS)
+
+
+def upsert_fetch(current: DataFrame | None, fetch: DataFrame) -> DataFrame:
+    """The keyed table after merging one more fetch (all its rows share one label, newer than any
+    label already merged).  Known identities take the fetch's values and count one more fetch;
+    new ones are inserted.  State and fetch are unioned and reduced per identity, so the merge is
+    one aggregation with partial combining, null identity parts compare equal."""
+    incoming = current_detections(fetch)
+    if current is None:
+        return incoming
+    both = current.select(*MERGED_COLUMNS).unionByName(incoming)
+    merged = both.groupBy(*IDENTITY).agg(
+        F.max(F.struct("last_snapshot", *CURRENT_VALUES)).alias("_v"),
+        F.min("first_snapshot").alias("first_snapshot"),
+        F.max("last_snapshot").alias("last_snapshot"),
+        F.sum("n_fetches").alias("n_fetches"),
+    )
+    return merged.select(*IDENTITY, *[F.col("_v")[c].alias(c) for c in CURRENT_VALUES],
+                         "first_snapshot", "last_snapshot", "n_fetches")
+
+
+def merge_fetches(fires: DataFrame, target_root: str, labels: list[str] | None = None) -> list[str]:
+    """Upsert fetches into the keyed table at ``target_root``, one new version per fetch, in label
+    order, named by the label it merged.  Labels at or below the newest merged label are skipped,
+    so re-merging changes nothing and a stopped run resumes at the next unmerged label.  Returns
+    the labels merged by this call."""
+    from pyrocell.sinks.writes import replace_table_as
+    from pyrocell.sources.snapshots import list_snapshots
+
+    spark = fires.sparkSession
+    done = list_snapshots(spark, target_root)
+    last = done[-1][0] if done else None
+    if labels is None:
+        labels = [r[0] for r in fires.select("snapshot").distinct().orderBy("snapshot").collect()]
+    todo = [lb for lb in sorted(labels) if last is None or lb > last]
+    for label in todo:
+        current = spark.read.parquet(done[-1][1]) if done else None
+        merged = upsert_fetch(current, fires.where(F.col("snapshot") == F.lit(label)))
+        path = replace_table_as(merged, target_root, label)
+        done.append((label, path))
+    return todo

@@ -294,5 +294,39 @@ SELECT raw, {_TIDY_SQL.replace('STAT_CAUSE_DESCR', 'raw')} AS label
 FROM (SELECT DISTINCT STAT_CAUSE_DESCR AS raw FROM fire_archive WHERE STAT_CAUSE_DESCR IS NOT NULL)
 """
 
+ARCHIVE_STATE_YEAR_SQL = f"""
+SELECT STATE, FIRE_YEAR, count(*) AS n_fires, sum(FIRE_SIZE) AS total_acres,
+       arg_max(FOD_ID, [FIRE_SIZE, CASE WHEN FOD_ID IS NULL THEN 0 ELSE 1 END, -coalesce(FOD_ID, 0)]) AS largest_fod_id,
+       max(FIRE_SIZE) AS largest_acres
+FROM ({ARCHIVE_CLEAN_SQL}) GROUP BY STATE, FIRE_YEAR
+"""
+
+ARCHIVE_TOP_FIRES_BY_STATE_SQL = f"""
+SELECT STATE, CAST(rank AS INTEGER) AS rank, FOD_ID, FIRE_YEAR, FIRE_SIZE, STAT_CAUSE_DESCR
+FROM (SELECT *, row_number() OVER (PARTITION BY STATE ORDER BY FIRE_SIZE DESC, FOD_ID ASC NULLS LAST) AS rank
+      FROM ({ARCHIVE_CLEAN_SQL}) WHERE STATE IS NOT NULL) WHERE rank <= 10
+"""
+
+ARCHIVE_MONTHLY_SEASONALITY_SQL = f"""
+SELECT STAT_CAUSE_DESCR, month, n_fires, n_fires / sum(n_fires) OVER (PARTITION BY STAT_CAUSE_DESCR) AS share
+FROM (SELECT STAT_CAUSE_DESCR, CAST(month(DISCOVERY_DATE_CONVERTED) AS INTEGER) AS month, count(*) AS n_fires
+      FROM ({ARCHIVE_CLEAN_SQL}) WHERE DISCOVERY_DATE_CONVERTED IS NOT NULL GROUP BY ALL)
+"""
+
+ARCHIVE_CONTAINMENT_DAYS_SQL = f"""
+SELECT STAT_CAUSE_DESCR, count(*) AS n_fires, avg(CONT_DATE - DISCOVERY_DATE) AS mean_days,
+       max(CONT_DATE - DISCOVERY_DATE) AS max_days, count(*) FILTER (WHERE CONT_DATE - DISCOVERY_DATE < 0) AS n_negative
+FROM ({ARCHIVE_CLEAN_SQL})
+WHERE DISCOVERY_DATE IS NOT NULL AND CONT_DATE IS NOT NULL AND NOT isnan(DISCOVERY_DATE) AND NOT isnan(CONT_DATE)
+GROUP BY STAT_CAUSE_DESCR
+"""
+
+ARCHIVE_STATE_CAUSE_SHARE_SQL = f"""
+SELECT STATE, STAT_CAUSE_DESCR, n_fires, n_fires / sum(n_fires) OVER (PARTITION BY STATE) AS share,
+       CAST(row_number() OVER (PARTITION BY STATE ORDER BY n_fires DESC, STAT_CAUSE_DESCR ASC NULLS LAST) AS INTEGER)
+         AS rank_in_state
+FROM (SELECT STATE, STAT_CAUSE_DESCR, count(*) AS n_fires FROM ({ARCHIVE_CLEAN_SQL}) WHERE STATE IS NOT NULL GROUP BY ALL)
+"""
+
 for _name in [n for n in list(globals()) if n.endswith("_SQL") and not n.startswith("_")]:
     globals()[_name] = portable_nan_checks(globals()[_name])

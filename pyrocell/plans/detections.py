@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pyrocell.functions.dates import acquired_at
+from pyrocell.functions.sql_text import portable_nan_checks
 from pyrocell.functions.grid import grid_cell, is_missing, round_half_away, valid_point
 from pyrocell.operators.cleaning import CELL, clean_fires
 from pyrocell.operators.dedup import greatest_row_per_key
@@ -215,3 +216,94 @@ def sample_detections(spark: SparkSession, folder: str, fraction: float = SAMPLE
                       seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible Bernoulli sample of detection rows."""
     return bernoulli_sample(_fires(spark, folder), fraction, seed, ["source_row"])
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------------
+
+_VALID_FIRE_SQL = ("latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude) "
+                   "AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+_ID_SQL = "latitude, longitude, acq_date, acq_time, satellite"
+_ID_JOIN_SQL = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in IDENTITY)
+_CELL2_SQL = ("CAST(round(TRY_CAST(latitude AS DECIMAL(18,8)), 2) AS DOUBLE) AS lat_round, "
+              "CAST(round(TRY_CAST(longitude AS DECIMAL(18,8)), 2) AS DOUBLE) AS lon_round")
+
+MERGE_DETECTIONS_SQL = f"""
+WITH v AS (SELECT * FROM fire_detections WHERE {_VALID_FIRE_SQL}),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_ID_SQL} ORDER BY snapshot DESC, source_row DESC) AS _rn
+                     FROM v) WHERE _rn = 1),
+b AS (SELECT {_ID_SQL}, min(snapshot) AS first_snapshot, max(snapshot) AS last_snapshot,
+             count(DISTINCT snapshot) AS n_fetches FROM v GROUP BY ALL)
+SELECT a.latitude, a.longitude, a.acq_date, a.acq_time, a.satellite, bright_ti4, bright_ti5, frp, confidence,
+       daynight, version, first_snapshot, last_snapshot, n_fetches
+FROM a JOIN b ON {_ID_JOIN_SQL}
+"""
+
+CELL_DAILY_ACTIVITY_SQL = f"""
+SELECT lat_round, lon_round, acq_date, count(*) AS n_detections, sum(frp) AS total_frp,
+       max(bright_ti4) AS max_bright_ti4, avg(CASE WHEN daynight = 'N' THEN 1.0 ELSE 0.0 END) AS night_share
+FROM (SELECT {_CELL2_SQL}, * FROM ({MERGE_DETECTIONS_SQL})) GROUP BY lat_round, lon_round, acq_date
+"""
+
+HOT_CELLS_TOP_K_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_detections DESC, lat_round, lon_round) AS INTEGER) AS rank,
+       lat_round, lon_round, n_detections
+FROM (SELECT lat_round, lon_round, count(*) AS n_detections
+      FROM (SELECT {_CELL2_SQL} FROM ({MERGE_DETECTIONS_SQL})) GROUP BY lat_round, lon_round)
+ORDER BY rank LIMIT 20
+"""
+
+DAYNIGHT_CONFIDENCE_SUMMARY_SQL = f"""
+SELECT acq_date, daynight, confidence, count(*) AS n_detections, avg(frp) AS mean_frp
+FROM ({MERGE_DETECTIONS_SQL}) GROUP BY acq_date, daynight, confidence
+"""
+
+DETECTION_PERSISTENCE_SQL = f"""
+WITH v AS (SELECT * FROM fire_detections WHERE {_VALID_FIRE_SQL}),
+g AS (SELECT {_ID_SQL}, count(DISTINCT snapshot) AS n_fetches, min(snapshot) AS first_snapshot,
+             max(snapshot) AS last_snapshot, min(ingestion_time) AS first_seen FROM v GROUP BY ALL),
+t AS (SELECT *, CASE WHEN TRY_CAST(acq_date AS DATE) IS NOT NULL AND acq_time >= 0 AND acq_time // 100 < 24
+                          AND acq_time % 100 < 60
+                     THEN CAST(TRY_CAST(acq_date AS DATE) AS TIMESTAMPTZ) + to_minutes(CAST((acq_time // 100) * 60 + acq_time % 100 AS BIGINT))
+                END AS acquired FROM g)
+SELECT {_ID_SQL}, n_fetches, first_snapshot, last_snapshot, first_seen, acquired,
+       CAST(floor((epoch_us(first_seen) - epoch_us(acquired)) / 60000000.0) AS BIGINT) AS delay_minutes
+FROM t
+"""
+
+FEED_LATENCY_DAILY_SQL = f"""
+SELECT acq_date, count(*) AS n_detections, count(*) FILTER (WHERE delay_minutes > 360) AS n_late,
+       max(delay_minutes) AS max_delay_minutes
+FROM ({DETECTION_PERSISTENCE_SQL}) WHERE delay_minutes IS NOT NULL GROUP BY acq_date
+"""
+
+NEW_DETECTIONS_SQL = f"""
+WITH labels AS (SELECT DISTINCT snapshot FROM fire_detections ORDER BY snapshot DESC LIMIT 2),
+l1 AS (SELECT max(snapshot) AS s FROM labels), l2 AS (SELECT min(snapshot) AS s FROM labels
+                                                     WHERE (SELECT count(*) FROM labels) = 2),
+a AS (SELECT * FROM fire_detections WHERE {_VALID_FIRE_SQL} AND snapshot = (SELECT s FROM l1)),
+b AS (SELECT * FROM fire_detections WHERE {_VALID_FIRE_SQL} AND snapshot = (SELECT s FROM l2)),
+n AS (SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE {_ID_JOIN_SQL}))
+SELECT {_ID_SQL}, bright_ti4, frp, confidence, daynight, source_row
+FROM (SELECT *, row_number() OVER (PARTITION BY {_ID_SQL} ORDER BY source_row DESC) AS _rn FROM n) WHERE _rn = 1
+"""
+
+FIRES_NEAR_HISTORY_SQL = f"""
+WITH f AS (SELECT DISTINCT latitude, longitude, acq_date, acq_time, frp FROM fire_detections
+           WHERE {_VALID_FIRE_SQL} AND snapshot = (SELECT max(snapshot) FROM fire_detections)),
+live AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY latitude, longitude, acq_date, acq_time
+                                                    ORDER BY frp DESC NULLS LAST) AS _rn FROM f) WHERE _rn = 1),
+arch AS (SELECT CAST(round(TRY_CAST(LATITUDE AS DECIMAL(18,8)), 1) AS DOUBLE) AS clat,
+                CAST(round(TRY_CAST(LONGITUDE AS DECIMAL(18,8)), 1) AS DOUBLE) AS clon, FOD_ID,
+                CASE WHEN NOT isnan(FIRE_SIZE) THEN FIRE_SIZE END AS size
+         FROM fire_archive WHERE LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL AND NOT isnan(LATITUDE)
+           AND NOT isnan(LONGITUDE) AND LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180),
+units AS (SELECT clat, clon, max(size) AS size FROM arch WHERE FOD_ID IS NOT NULL GROUP BY clat, clon, FOD_ID
+          UNION ALL SELECT clat, clon, size FROM arch WHERE FOD_ID IS NULL),
+cells AS (SELECT clat, clon, count(*) AS n_archive_fires, max(size) AS max_fire_size FROM units GROUP BY clat, clon)
+SELECT latitude, longitude, acq_date, acq_time, frp, n_archive_fires, max_fire_size
+FROM live JOIN cells ON CAST(round(TRY_CAST(latitude AS DECIMAL(18,8)), 1) AS DOUBLE) = clat
+                    AND CAST(round(TRY_CAST(longitude AS DECIMAL(18,8)), 1) AS DOUBLE) = clon
+"""
+
+for _name in [n for n in list(globals()) if n.endswith("_SQL") and not n.startswith("_")]:
+    globals()[_name] = portable_nan_checks(globals()[_name])

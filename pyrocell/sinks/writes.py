@@ -105,6 +105,13 @@ def replace_table(df: DataFrame, root: str) -> str:
     return path
 
 
+def replace_table_as(df: DataFrame, root: str, version: str) -> str:
+    """Publish ``df`` as the version named ``version`` (names must sort in publication order)."""
+    path = f"{root.rstrip('/')}/{version}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def read_served(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version of a served table; ``FileNotFoundError`` if it has none."""
     snaps = list_snapshots(spark, root)

@@ -34,3 +34,29 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+from pyrocell.plans import detections  # noqa: E402
+
+MORE = [
+    (detections.merge_detections, detections.MERGE_DETECTIONS_SQL),
+    (detections.cell_daily_activity, detections.CELL_DAILY_ACTIVITY_SQL),
+    (detections.hot_cells_top_k, detections.HOT_CELLS_TOP_K_SQL),
+    (detections.daynight_confidence_summary, detections.DAYNIGHT_CONFIDENCE_SUMMARY_SQL),
+    (detections.detection_persistence, detections.DETECTION_PERSISTENCE_SQL),
+    (detections.feed_latency_daily, detections.FEED_LATENCY_DAILY_SQL),
+    (detections.new_detections, detections.NEW_DETECTIONS_SQL),
+    (detections.fires_near_history, detections.FIRES_NEAR_HISTORY_SQL),
+    (archive.archive_state_year, archive.ARCHIVE_STATE_YEAR_SQL),
+    (archive.archive_top_fires_by_state, archive.ARCHIVE_TOP_FIRES_BY_STATE_SQL),
+    (archive.archive_monthly_seasonality, archive.ARCHIVE_MONTHLY_SEASONALITY_SQL),
+    (archive.archive_containment_days, archive.ARCHIVE_CONTAINMENT_DAYS_SQL),
+    (archive.archive_state_cause_share, archive.ARCHIVE_STATE_CAUSE_SHARE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_more_jobs_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), duck(folder, sql))
