@@ -16,7 +16,7 @@ from pyrocell.schemas import TOPIC_MESSAGES
 from pyrocell.session import configure, fresh_dir
 from pyrocell.sinks.writes import read_served
 from pyrocell.sources.tables import read_table
-from pyrocell.streaming.common import decoded, drain, drain_batches, topic_stream, upsert_by_key
+from pyrocell.streaming.common import decoded, drain, drain_batches, read_sink, topic_stream, upsert_by_key
 from pyrocell.streaming.topics import TOPICS, good_messages
 
 LATENESS = "25 hours"
@@ -104,7 +104,7 @@ def latest_weather_per_cell(spark: SparkSession, source: str, table: str, checkp
 # --- enrichment with batch weather ----------------------------------------------------------------
 
 def enrich_fires(spark: SparkSession, source: str, weather: DataFrame, table: str, checkpoint: str,
-                 glob: str | None = None) -> None:
+                 glob: str | None = None):
     """Join each distinct fire message to the batch weather of its cell (left join)."""
     static = clean_weather(weather)
     msgs = (_decoded_topic(spark, source, "fire", glob)
@@ -114,7 +114,7 @@ def enrich_fires(spark: SparkSession, source: str, weather: DataFrame, table: st
     out = (msgs.select("message_id", *grid_cell("latitude", "longitude"), "frp")
            .join(static, CELL, "left")
            .select("message_id", *CELL, "frp", *WEATHER_VALUES))
-    drain(out, table, checkpoint)
+    return drain(out, table, checkpoint)
 
 
 # --- fire-weather stream join ---------------------------------------------------------------------
@@ -134,7 +134,7 @@ def close_input(spark: SparkSession, control: str, topic: str) -> None:
     spark.createDataFrame(rows, TOPIC_MESSAGES).write.mode("append").parquet(f"{control}/{topic}")
 
 
-def fire_weather_join(spark: SparkSession, source: str, control: str, table: str, checkpoint: str) -> None:
+def fire_weather_join(spark: SparkSession, source: str, control: str, table: str, checkpoint: str):
     """Pair each fire message with weather messages of the same point published within
     ``MATCH_MINUTES`` after it; unmatched fires are emitted with null weather once the weather
     watermark shows no match can arrive.  State is bounded by the event-time watermarks."""
@@ -161,7 +161,7 @@ def fire_weather_join(spark: SparkSession, source: str, control: str, table: str
               .select("fire_message_id",
                       F.when(F.col("weather_message_id") != F.lit(END_OF_INPUT_ID), F.col("weather_message_id")).alias("weather_message_id"),
                       "latitude", "longitude", "fire_time", "frp", *WEATHER_VALUES))
-    drain(joined, table, checkpoint)
+    return drain(joined, table, checkpoint)
 
 
 def good_messages_with_id(dec: DataFrame, fields: list[str]) -> DataFrame:
@@ -200,8 +200,8 @@ def stream_enrich_fires(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     root = fresh_dir(spark, "enrich_fires")
     weather = latest_fetch(read_table(spark, folder, "weather_readings"))
-    enrich_fires(spark, folder, weather, f"{root}/table", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    schema = enrich_fires(spark, folder, weather, f"{root}/table", f"{root}/_checkpoint")
+    return read_sink(spark, f"{root}/table", schema)
 
 
 def stream_fire_weather_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,5 +215,5 @@ def stream_fire_weather_join(spark: SparkSession, folder: str) -> DataFrame:
     fire_weather_join(spark, folder, control, f"{root}/table", f"{root}/_checkpoint")
     for topic in TOPICS:
         close_input(spark, control, topic)
-    fire_weather_join(spark, folder, control, f"{root}/table", f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    schema = fire_weather_join(spark, folder, control, f"{root}/table", f"{root}/_checkpoint")
+    return read_sink(spark, f"{root}/table", schema)

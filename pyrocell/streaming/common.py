@@ -33,11 +33,18 @@ def decoded(stream: DataFrame, fields: list[str], numeric: list[str]) -> DataFra
     return stream.withColumn("m", decode_message(F.col("data"), fields, numeric))
 
 
-def drain(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet file sink until the available input is consumed."""
+def drain(df: DataFrame, path: str, checkpoint: str) -> T.StructType:
+    """Append a stream to a Parquet file sink until the available input is consumed; returns the
+    sink's schema for reading it back."""
     q = (df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(path))
     q.awaitTermination()
+    return df.schema
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows committed to a file sink (its commit log decides), empty with ``schema`` if none."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def drain_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

@@ -11,19 +11,19 @@ from pyrocell.plans.live import fire_messages_of
 from pyrocell.schemas import FIRE_DETECTIONS
 from pyrocell.session import configure, fresh_dir
 from pyrocell.sources.feed_csv import parse_feed_files
-from pyrocell.streaming.common import drain, drain_batches, file_stream
+from pyrocell.sources.snapshots import path_exists
+from pyrocell.streaming.common import drain, drain_batches, file_stream, read_sink
 
 FIRE_GLOB = "fire_detections.parquet"
 
 
-def ingest_feed_files(spark: SparkSession, source: str, table: str, rejects: str, checkpoints: str) -> None:
+def ingest_feed_files(spark: SparkSession, source: str, table: str, rejects: str, checkpoints: str) -> tuple:
     """Parse CSV feed files as they arrive under ``source``; each file is processed once across
     restarts (the file source's commit log), rejected lines go to ``rejects``."""
     files = (spark.readStream.format("text").option("wholetext", "true").load(source)
              .select(F.col("_metadata.file_name").alias("file"), "value"))
     rows, bad = parse_feed_files(files)
-    drain(rows, table, f"{checkpoints}/table")
-    drain(bad, rejects, f"{checkpoints}/rejects")
+    return drain(rows, table, f"{checkpoints}/table"), drain(bad, rejects, f"{checkpoints}/rejects")
 
 
 ALERT_COLUMNS = IDENTITY + ["snapshot", "source_row", "frp", "confidence"]
@@ -42,24 +42,21 @@ def new_detection_alerts(spark: SparkSession, source: str, table: str, checkpoin
         first = (batch.groupBy(*IDENTITY)
                  .agg(F.min(F.struct("snapshot", "source_row", "frp", "confidence")).alias("_f"))
                  .select(*IDENTITY, "_f.*"))
-        try:
+        if path_exists(spark, table):
             earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id).select(*IDENTITY)
             cond = [first[c].eqNullSafe(earlier[c]) for c in IDENTITY]
             first = first.join(earlier, cond, "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
         first.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     drain_batches(rows, handle, checkpoint)
 
 
 def publish_detections(spark: SparkSession, source: str, topic: str, checkpoint: str,
-                       glob: str | None = None) -> None:
+                       glob: str | None = None):
     """Publish every arriving detection row as one fire-topic message keyed by source_row,
     exactly once (file sink commit log plus checkpoint)."""
     stream = file_stream(spark, source, FIRE_DETECTIONS, glob)
-    drain(fire_messages_of(stream), topic, checkpoint)
+    return drain(fire_messages_of(stream), topic, checkpoint)
 
 
 # --- jobs ----------------------------------------------------------------------------------------
@@ -69,6 +66,8 @@ def stream_new_detection_alerts(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     root = fresh_dir(spark, "alerts")
     new_detection_alerts(spark, folder, f"{root}/table", f"{root}/_checkpoint", FIRE_GLOB)
+    if not path_exists(spark, f"{root}/table"):
+        return spark.createDataFrame([], FIRE_DETECTIONS).select(*ALERT_COLUMNS)
     return spark.read.parquet(f"{root}/table").select(*ALERT_COLUMNS)
 
 
@@ -76,5 +75,5 @@ def stream_publish_detections(spark: SparkSession, folder: str) -> DataFrame:
     """Every detection published to the fire topic; returns the topic's messages."""
     configure(spark)
     root = fresh_dir(spark, "publish_detections")
-    publish_detections(spark, folder, f"{root}/topic", f"{root}/_checkpoint", FIRE_GLOB)
-    return spark.read.parquet(f"{root}/topic")
+    schema = publish_detections(spark, folder, f"{root}/topic", f"{root}/_checkpoint", FIRE_GLOB)
+    return read_sink(spark, f"{root}/topic", schema)

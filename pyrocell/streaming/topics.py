@@ -8,7 +8,7 @@ from pyrocell.schemas import (
     FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC, WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC,
 )
 from pyrocell.session import configure, fresh_dir
-from pyrocell.streaming.common import decoded, drain, topic_stream
+from pyrocell.streaming.common import decoded, drain, read_sink, topic_stream
 
 TOPICS = {
     "fire": ("fire_messages.parquet", FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC),
@@ -27,44 +27,43 @@ def bad_messages(stream: DataFrame) -> DataFrame:
 
 
 def ingest_topic(spark: SparkSession, source: str, table: str, rejects: str, checkpoints: str,
-                 fields: list[str], numeric: list[str], glob: str | None = None) -> None:
+                 fields: list[str], numeric: list[str], glob: str | None = None) -> tuple:
     """Drain a topic into its append-only table, bad payloads (raw bytes kept) into ``rejects``.
 
     Two consumers with their own checkpoints share the source: each message lands exactly once
     in exactly one of the two outputs.
     """
     dec = decoded(topic_stream(spark, source, glob), fields, numeric)
-    drain(good_messages(dec, fields), table, f"{checkpoints}/table")
-    drain(bad_messages(dec), rejects, f"{checkpoints}/rejects")
+    good = drain(good_messages(dec, fields), table, f"{checkpoints}/table")
+    bad = drain(bad_messages(dec), rejects, f"{checkpoints}/rejects")
+    return good, bad
 
 
 def dedup_topic(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None,
-                horizon: str = DEDUP_HORIZON) -> None:
+                horizon: str = DEDUP_HORIZON):
     """Land each message id once.  Redelivered copies repeat the row, publish time included, so
     ids are remembered until the publish-time watermark passes them by ``horizon``."""
     s = topic_stream(spark, source, glob).withWatermark("publish_time", horizon)
-    drain(s.dropDuplicatesWithinWatermark(["message_id"]), table, checkpoint)
+    return drain(s.dropDuplicatesWithinWatermark(["message_id"]), table, checkpoint)
 
 
-def _ingest(spark: SparkSession, folder: str, topic: str, root: str) -> tuple[str, str]:
+def _ingest(spark: SparkSession, folder: str, topic: str, root: str) -> tuple[DataFrame, DataFrame]:
     glob, fields, numeric = TOPICS[topic]
     table, rejects = f"{root}/{topic}_streaming", f"{root}/{topic}_rejects"
-    ingest_topic(spark, folder, table, rejects, f"{root}/_checkpoints/{topic}", fields, numeric, glob)
-    return table, rejects
+    good, bad = ingest_topic(spark, folder, table, rejects, f"{root}/_checkpoints/{topic}", fields, numeric, glob)
+    return read_sink(spark, table, good), read_sink(spark, rejects, bad)
 
 
 def stream_ingest_fires(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the fire topic into fire_streaming; returns the table."""
     configure(spark)
-    table, _ = _ingest(spark, folder, "fire", fresh_dir(spark, "stream_ingest"))
-    return spark.read.parquet(table)
+    return _ingest(spark, folder, "fire", fresh_dir(spark, "stream_ingest"))[0]
 
 
 def stream_ingest_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the weather topic into weather_streaming; returns the table."""
     configure(spark)
-    table, _ = _ingest(spark, folder, "weather", fresh_dir(spark, "stream_ingest"))
-    return spark.read.parquet(table)
+    return _ingest(spark, folder, "weather", fresh_dir(spark, "stream_ingest"))[0]
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for topic in TOPICS:
         _, rejects = _ingest(spark, folder, topic, root)
-        part = spark.read.parquet(rejects).select(F.lit(topic).alias("topic"), "message_id", "publish_time", "reason", "data")
+        part = rejects.select(F.lit(topic).alias("topic"), "message_id", "publish_time", "reason", "data")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -83,5 +82,5 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The fire topic with redelivered copies dropped; returns the deduplicated table."""
     configure(spark)
     root = fresh_dir(spark, "stream_dedup")
-    dedup_topic(spark, folder, f"{root}/table", f"{root}/_checkpoint", TOPICS["fire"][0])
-    return spark.read.parquet(f"{root}/table")
+    schema = dedup_topic(spark, folder, f"{root}/table", f"{root}/_checkpoint", TOPICS["fire"][0])
+    return read_sink(spark, f"{root}/table", schema)
