@@ -21,17 +21,21 @@ FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def split_csv_line(line: Column) -> Column:
-    """Fields of one CSV line; quoted fields are unquoted and doubled quotes undone."""
-    raw = F.split(line, FIELD_SPLIT, -1)
-    return F.transform(raw, lambda x: F.when(
+    """Fields of one CSV line; quoted fields are unquoted and doubled quotes undone.
+
+    Lines without a quote (nearly all) take a plain comma split; only quoted lines pay for the
+    quote-aware pattern.
+    """
+    quoted = F.transform(F.split(line, FIELD_SPLIT, -1), lambda x: F.when(
         x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
         F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')).otherwise(x))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def _parse_against_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse body lines that carry their file's split header in ``_header``."""
     staged = lines.select(
-        "file", "line_no", "line", F.size("_header").alias("_n_header"),
+        "file", "line_no", "line", "_header", F.size("_header").alias("_n_header"),
         *[F.array_position("_header", F.lit(name)).cast("int").alias(f"_pos_{name}") for name, _ in FEED_COLUMNS],
         split_csv_line(F.col("line")).alias("_f"))
 
@@ -40,12 +44,17 @@ def _parse_against_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.when(pos > 0, F.element_at("_f", pos))
 
     count_ok = F.size("_f") == F.col("_n_header")
-    number_ok = F.lit(True)
-    for name, dtype in FEED_COLUMNS:
-        if name in NUMERIC:
-            v = field(name)
-            pattern = INTEGER_TEXT if dtype.typeName() == "long" else DECIMAL_TEXT
-            number_ok = number_ok & (v.isNull() | (v == "") | v.rlike(pattern))
+    integer_names = [n for n, t in FEED_COLUMNS if t.typeName() == "long"]
+    decimal_names = [n for n in NUMERIC if n not in integer_names]
+
+    def bad_field(x: Column) -> Column:
+        v = x["v"]
+        return (v != "") & (
+            (F.array_contains(F.array(*[F.lit(n) for n in integer_names]), x["h"]) & ~v.rlike(INTEGER_TEXT))
+            | (F.array_contains(F.array(*[F.lit(n) for n in decimal_names]), x["h"]) & ~v.rlike(DECIMAL_TEXT)))
+
+    pairs = F.arrays_zip(F.col("_header").alias("h"), F.col("_f").alias("v"))
+    number_ok = ~F.exists(pairs, bad_field)
     staged = staged.withColumn(
         "_reason", F.when(~count_ok, F.lit("field_count")).when(~number_ok, F.lit("bad_number")))
 
