@@ -82,3 +82,16 @@ def test_quoted_fields_and_reordered_headers(spark):
     assert got == {("a.csv", 2): (1.5, 2.5, 3.0, "N20, reprocessed", 841), ("b.csv", 2): (4.75, -3.25, None, None, 17)}
     assert {(r["file"], r["line_no"]): r["reason"] for r in rejects.collect()} == {
         ("a.csv", 4): "bad_number", ("a.csv", 5): "field_count"}
+
+
+def test_feed_urls_source_one_task_per_url(spark, tmp_path):
+    from pyrocell.sources.feed_urls import read_feed_urls
+    # Feed files made up for the test, served as file:// URLs.
+    a, b = tmp_path / "a.csv", tmp_path / "b.csv"
+    a.write_text("latitude,longitude,frp\n1.0,2.0,3.0\n")
+    b.write_text("frp,latitude,longitude\n4.0,5.0,6.0\n7.0,8.0\n")
+    lines = read_feed_urls(spark, [a.as_uri(), b.as_uri()])
+    assert lines.rdd.getNumPartitions() == 2
+    rows, rejects = parse_feed_lines(lines)
+    assert sorted((r["latitude"], r["frp"]) for r in rows.collect()) == [(1.0, 3.0), (5.0, 4.0)]
+    assert [r["reason"] for r in rejects.collect()] == ["field_count"]
