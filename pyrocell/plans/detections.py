@@ -9,9 +9,10 @@ from pyrocell.functions.sql_text import portable_nan_checks
 from pyrocell.functions.grid import grid_cell, is_missing, round_half_away, valid_point
 from pyrocell.operators.cleaning import CELL, clean_fires
 from pyrocell.operators.dedup import greatest_row_per_key
-from pyrocell.operators.identity import IDENTITY, MERGED_COLUMNS, detection_history
+from pyrocell.operators.identity import IDENTITY, MERGED_COLUMNS, detection_history, merge_fetches
 from pyrocell.operators.sampling import bernoulli_sample
-from pyrocell.session import configure
+from pyrocell.session import configure, fresh_dir
+from pyrocell.sinks.writes import read_served
 from pyrocell.sources.snapshots import labels_ranked
 from pyrocell.sources.tables import read_table
 from pyrocell.plans.live import latest_fetch
@@ -149,8 +150,17 @@ def approx_hot_cells_of(merged: DataFrame, share: float = HOT_SHARE) -> DataFram
 # --- jobs ----------------------------------------------------------------------------------------
 
 def merge_detections(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed current-detections table after merging every fetch in label order."""
-    return merged_detections_of(_fires(spark, folder))
+    """Upsert every fetch, in label order, into a keyed current-detections table; returns the table.
+
+    One new table version per fetch (named by its label), so a rerun merges nothing and a stopped
+    run resumes at the next unmerged label.  Jobs that only need the final rows use
+    ``merged_detections_of``, which computes the same table in one pass.
+    """
+    fires = _fires(spark, folder)
+    target = fresh_dir(spark, "current_detections")
+    if not merge_fetches(fires, target):
+        return merged_detections_of(fires)
+    return read_served(spark, target)
 
 
 def new_detections(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyrocell.operators.cleaning import (
     CELL, FIRE_CLEAN_COLUMNS, WEATHER_MEASURES, clean_fires, clean_weather, fire_rejects,
 )
 from pyrocell.operators.joins import left_join_cells
-from pyrocell.session import configure
+from pyrocell.session import configure, fresh_dir
+from pyrocell.sinks.writes import write_parquet
 from pyrocell.sources.snapshots import greatest_label
 from pyrocell.sources.tables import read_table
 
@@ -171,9 +172,12 @@ def grid_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_fire_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Detections that fail coordinate validation, with the reason."""
+    """Detections that fail coordinate validation, with the reason; the quarantine is written and
+    returned as read back."""
     (fires,) = _tables(spark, folder, "fire_detections")
-    return fire_rejects(fires)
+    out = fresh_dir(spark, "fire_quarantine")
+    write_parquet(fire_rejects(fires), out)
+    return spark.read.parquet(out)
 
 
 def first_fires_per_fetch(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from pyrocell.plans.archive import historical_fires_of
+from pyrocell.operators.cleaning import fire_rejects
 from pyrocell.plans.live import fire_weather_of
 from pyrocell.session import configure
 from pyrocell.sinks.writes import load_if_empty, replace_table
@@ -29,7 +30,8 @@ def batch_refresh(spark: SparkSession, fires_root: str, weather_root: str, archi
                   served_root: str, export_root: str) -> DataFrame:
     """Refresh the served tables; returns ``(stage, n_rows)`` per stage.
 
-    * ``fire_weather`` is replaced safely (the previous version stays readable if the write fails).
+    * ``fire_weather`` is replaced safely (the previous version stays readable if the write fails);
+      the fetch's rows that fail validation are written beside its export as ``fire_quarantine``.
     * ``historical_fires`` is loaded only when missing or empty.
     * An empty newest fire fetch ends the run with only the raw counts, writing nothing.
     """
@@ -45,6 +47,7 @@ def batch_refresh(spark: SparkSession, fires_root: str, weather_root: str, archi
     exports = export_root.rstrip("/")
     served = served_root.rstrip("/")
     n_fw = _export(fire_weather_of(fires, weather), f"{exports}/fire_weather")
+    _export(fire_rejects(fires), f"{exports}/fire_quarantine")
     replace_table(spark.read.parquet(f"{exports}/fire_weather"), f"{served}/fire_weather")
     n_hist = _export(historical_fires_of(archive), f"{exports}/historical_fires")
     load_if_empty(spark.read.parquet(f"{exports}/historical_fires"), f"{served}/historical_fires")

@@ -66,15 +66,15 @@ def late_messages(spark: SparkSession, source: str, table: str, checkpoint: str)
         parts.append(s)
     s = parts[0].unionByName(parts[1])
     event = parse_iso_timestamp(F.from_json(F.col("data").cast("string"), "ingestion_time string")["ingestion_time"])
-    lag = F.floor((F.unix_micros("publish_time") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("long")
+    lag_us = F.unix_micros("publish_time") - F.unix_micros("event_time")
     s = (s.withWatermark("publish_time", LATENESS)
          .dropDuplicatesWithinWatermark(["topic", "message_id"])
          .withColumn("event_time", event)
-         .withColumn("lag", lag))
+         .withColumn("lag_us", lag_us))
     counts = (s.groupBy("topic", F.window("publish_time", WINDOW))
               .agg(F.count(F.lit(1)).alias("n_messages"),
-                   F.count(F.when(F.col("lag") > 3600, 1)).alias("n_late"),
-                   F.max("lag").alias("max_lag_seconds"))
+                   F.count(F.when(F.col("lag_us") > 3_600_000_000, 1)).alias("n_late"),
+                   F.floor(F.max("lag_us") / F.lit(1_000_000)).cast("long").alias("max_lag_seconds"))
               .select("topic", F.col("window.start").alias("publish_hour"), "n_messages", "n_late", "max_lag_seconds"))
     drain_batches(counts, lambda b, _id: upsert_by_key(b, table, ["topic", "publish_hour"]), checkpoint, "update")
 

@@ -165,8 +165,9 @@ def test_late_messages_match_python(spark, sf001):
             a = acc.setdefault(key, [0, 0, None])
             a[0] += 1
             if t is not None:
-                lag = math.floor((pub - t).total_seconds())
-                a[1] += lag > 3600
+                exact = pub - t
+                lag = math.floor(exact.total_seconds())
+                a[1] += exact > timedelta(hours=1)
                 a[2] = lag if a[2] is None else max(a[2], lag)
     want = [k + tuple(v) for k, v in acc.items()]
     got = analytics.stream_late_messages(spark, sf001).collect()
