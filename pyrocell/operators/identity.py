@@ -1,9 +1,7 @@
 """Detection identities across overlapping fetches.
 
 The feed returns the same detection in up to 16 consecutive fetches.  A detection is identified
-by (latitude, longitude, acq_date, acq_time, satellite); nulls compare equal.  Rows are
-aggregated per (identity, fetch) and then per identity; both steps combine partially before
-their shuffle, so a heavily repeated identity never gathers whole in one task.
+by (latitude, longitude, acq_date, acq_time, satellite); nulls compare equal.
 """
 
 from __future__ import annotations
@@ -16,35 +14,35 @@ IDENTITY = ["latitude", "longitude", "acq_date", "acq_time", "satellite"]
 CURRENT_VALUES = ["bright_ti4", "bright_ti5", "frp", "confidence", "daynight", "version"]
 
 
-def detection_history(fires: DataFrame) -> DataFrame:
+def detection_history(fires: DataFrame, values: list[str] | None = None) -> DataFrame:
     """One row per identity among valid detections.
 
-    Columns: the identity; ``CURRENT_VALUES`` from its row in the greatest label holding it (the
+    Columns: the identity; ``values`` (default ``CURRENT_VALUES``) from its row in the greatest label holding it (the
     greatest ``source_row`` there); ``first_snapshot``, ``last_snapshot``; ``n_fetches`` (distinct
     labels); ``first_seen`` (least ingestion_time); and ``first_source_row``, ``first_frp``,
     ``first_confidence`` from its first fetch (least label, then least source_row).
+
+    One aggregation with one shuffle: the label set per identity is bounded by the number of
+    fetches and merges map-side, so even an identity repeated across a third of all rows is
+    combined per task before the exchange.
     """
+    values = CURRENT_VALUES if values is None else values
     valid = fires.where(valid_point())
-    per_fetch = valid.groupBy(*IDENTITY, "snapshot").agg(
-        F.max(F.struct("source_row", *CURRENT_VALUES)).alias("_last"),
-        F.min(F.struct("source_row", "frp", "confidence")).alias("_first"),
-        F.min("ingestion_time").alias("_seen"),
-    )
-    per_identity = per_fetch.groupBy(*IDENTITY).agg(
-        F.max(F.struct("snapshot", "_last")).alias("_last"),
-        F.min(F.struct("snapshot", "_first")).alias("_first"),
+    per_identity = valid.groupBy(*IDENTITY).agg(
+        F.max(F.struct("snapshot", "source_row", *values)).alias("_last"),
+        F.min(F.struct("snapshot", "source_row", "frp", "confidence")).alias("_first"),
         F.min("snapshot").alias("first_snapshot"),
         F.max("snapshot").alias("last_snapshot"),
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.min("_seen").alias("first_seen"),
+        F.size(F.collect_set("snapshot")).cast("long").alias("n_fetches"),
+        F.min("ingestion_time").alias("first_seen"),
     )
     return per_identity.select(
         *IDENTITY,
-        *[F.col("_last._last")[c].alias(c) for c in CURRENT_VALUES],
+        *[F.col("_last")[c].alias(c) for c in values],
         "first_snapshot", "last_snapshot", "n_fetches", "first_seen",
-        F.col("_first._first.source_row").alias("first_source_row"),
-        F.col("_first._first.frp").alias("first_frp"),
-        F.col("_first._first.confidence").alias("first_confidence"),
+        F.col("_first.source_row").alias("first_source_row"),
+        F.col("_first.frp").alias("first_frp"),
+        F.col("_first.confidence").alias("first_confidence"),
     )
 
 

@@ -25,9 +25,15 @@ def _fires(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- transforms -------------------------------------------------------------------------------
 
-def merged_detections_of(fires: DataFrame) -> DataFrame:
-    """One row per detection identity with the values of its newest fetch (see ``identity``)."""
-    return detection_history(fires).select(*MERGED_COLUMNS)
+def merged_detections_of(fires: DataFrame, values: list[str] | None = None) -> DataFrame:
+    """One row per detection identity with the values of its newest fetch (see ``identity``).
+
+    ``values`` narrows the carried value columns to those a caller uses, so the scan and the
+    shuffle carry nothing else.
+    """
+    if values is None:
+        return detection_history(fires).select(*MERGED_COLUMNS)
+    return detection_history(fires, values).select(*IDENTITY, *values)
 
 
 NEW_DETECTION_VALUES = ["bright_ti4", "frp", "confidence", "daynight"]
@@ -184,17 +190,17 @@ def feed_latency_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def cell_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per grid cell and day, each detection counted once across fetches."""
-    return cell_daily_activity_of(merged_detections_of(_fires(spark, folder)))
+    return cell_daily_activity_of(merged_detections_of(_fires(spark, folder), ["frp", "bright_ti4", "daynight"]))
 
 
 def hot_cells_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 grid cells with most distinct detections."""
-    return hot_cells_top_k_of(merged_detections_of(_fires(spark, folder)))
+    return hot_cells_top_k_of(merged_detections_of(_fires(spark, folder), []))
 
 
 def daynight_confidence_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Detections and mean fire power per day, day/night flag and confidence."""
-    return daynight_confidence_of(merged_detections_of(_fires(spark, folder)))
+    return daynight_confidence_of(merged_detections_of(_fires(spark, folder), ["daynight", "confidence", "frp"]))
 
 
 def fires_near_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,12 +217,12 @@ def approx_distinct_cells_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_frp_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate daily median, p90 and p99 of fire power over distinct detections."""
-    return approx_frp_quantiles_of(merged_detections_of(_fires(spark, folder)))
+    return approx_frp_quantiles_of(merged_detections_of(_fires(spark, folder), ["frp"]))
 
 
 def approx_hot_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Cells with at least 1% of all distinct detections."""
-    return approx_hot_cells_of(merged_detections_of(_fires(spark, folder)))
+    return approx_hot_cells_of(merged_detections_of(_fires(spark, folder), []))
 
 
 SAMPLE_FRACTION, SAMPLE_SEED = 0.01, 20240701

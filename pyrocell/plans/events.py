@@ -101,7 +101,7 @@ def event_tracks_of(merged: DataFrame) -> DataFrame:
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     shared_root(spark)
-    return merged_detections_of(read_table(spark, folder, "fire_detections"))
+    return merged_detections_of(read_table(spark, folder, "fire_detections"), ["frp"])
 
 
 def fire_event_clusters(spark: SparkSession, folder: str) -> DataFrame:
