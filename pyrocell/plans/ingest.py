@@ -11,7 +11,9 @@ from pyrocell.operators.cleaning import clean_fires
 from pyrocell.operators.lookup import lookup_by_answers, recorded_answers
 from pyrocell.plans.live import fire_messages_of, latest_fetch, weather_messages_of
 from pyrocell.session import configure, fresh_dir
-from pyrocell.sinks.writes import append_table, write_parquet, write_snapshot, write_snapshots
+from pyrocell.sinks.writes import (
+    append_table, read_served, replace_table, write_parquet, write_snapshot, write_snapshots,
+)
 from pyrocell.sources.feed_csv import parse_feed_lines
 from pyrocell.sources.tables import read_table
 
@@ -84,15 +86,16 @@ def read_topics(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def land_archive(source: DataFrame, dest: str, drop: tuple[str, ...] = ("Shape",)) -> DataFrame:
-    """Write the archive table to ``dest`` as one Parquet dataset without its geometry column.
+    """Publish the archive table at ``dest`` as one Parquet dataset (a new complete version that
+    replaces the previous one for readers) without its geometry column; returns it read back.
 
     Columns are matched by name; a column to drop that is absent is an error.
     """
     missing = [c for c in drop if c not in source.columns]
     if missing:
         raise ValueError(f"expected columns missing from the source table: {missing}")
-    write_parquet(source.drop(*drop), dest)
-    return source.sparkSession.read.parquet(dest)
+    replace_table(source.drop(*drop), dest)
+    return read_served(source.sparkSession, dest)
 
 
 def scan_feed(lines: DataFrame, rejects_path: str | None = None) -> DataFrame:

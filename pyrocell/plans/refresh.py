@@ -7,22 +7,25 @@ while writing, and the served table is loaded from the export.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from pyrocell.plans.archive import historical_fires_of
 from pyrocell.operators.cleaning import fire_rejects
 from pyrocell.plans.live import fire_weather_of
 from pyrocell.session import configure
-from pyrocell.sinks.writes import load_if_empty, replace_table
+from pyrocell.sinks.writes import load_if_empty, read_served, replace_table
 from pyrocell.sources.snapshots import latest_snapshot
 
 STAGE_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("n_rows", T.LongType())])
 
 
-def _export(df: DataFrame, path: str) -> int:
-    """Write ``df`` to ``path`` (replacing it) and return the rows written, counted during the write."""
-    obs = Observation(f"rows_{abs(hash(path))}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+def _export(df: DataFrame, root: str) -> int:
+    """Publish ``df`` as the newest version of the export at ``root`` and return the rows written,
+    counted during the write (older versions are kept, never deleted)."""
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    replace_table(df.observe(obs, F.count(F.lit(1)).alias("n")), root)
     return int(obs.get["n"])
 
 
@@ -48,8 +51,8 @@ def batch_refresh(spark: SparkSession, fires_root: str, weather_root: str, archi
     served = served_root.rstrip("/")
     n_fw = _export(fire_weather_of(fires, weather), f"{exports}/fire_weather")
     _export(fire_rejects(fires), f"{exports}/fire_quarantine")
-    replace_table(spark.read.parquet(f"{exports}/fire_weather"), f"{served}/fire_weather")
+    replace_table(read_served(spark, f"{exports}/fire_weather"), f"{served}/fire_weather")
     n_hist = _export(historical_fires_of(archive), f"{exports}/historical_fires")
-    load_if_empty(spark.read.parquet(f"{exports}/historical_fires"), f"{served}/historical_fires")
+    load_if_empty(read_served(spark, f"{exports}/historical_fires"), f"{served}/historical_fires")
     stages += [("fire_weather", n_fw), ("historical_fires", n_hist)]
     return spark.createDataFrame(stages, STAGE_SCHEMA)

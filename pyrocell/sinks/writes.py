@@ -23,8 +23,9 @@ class SnapshotExistsError(FileExistsError):
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Export a table to ``path``, replacing what is there."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table to a new Parquet dataset at ``path``; an existing path is refused, never
+    deleted.  To replace a table's contents, publish a new version with ``replace_table``."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def write_snapshot(df: DataFrame, root: str, label: str) -> str:
@@ -105,6 +106,32 @@ def replace_table(df: DataFrame, root: str) -> str:
     return path
 
 
+def write_once(df: DataFrame, root: str, name: str) -> bool:
+    """Write ``df`` as the complete folder ``root/name`` unless a complete one exists already.
+
+    For outputs keyed by a replayable id (a micro-batch): a replay finds the complete folder and
+    writes nothing; an attempt that died part-way left no marker, so the rewrite goes to a fresh
+    sibling ``name~<suffix>`` and readers take one complete folder per name.  Returns whether it
+    wrote.
+    """
+    complete = {label.split("~")[0] for label, _ in list_snapshots(df.sparkSession, root)}
+    if name in complete:
+        return False
+    path = f"{root.rstrip('/')}/{name}"
+    if path_exists(df.sparkSession, path):
+        path = f"{path}~{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return True
+
+
+def complete_parts(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """``(name, path)`` of one complete folder per name written by ``write_once``, in name order."""
+    seen: dict[str, str] = {}
+    for label, path in list_snapshots(spark, root):
+        seen.setdefault(label.split("~")[0], path)
+    return sorted(seen.items())
+
+
 def replace_table_as(df: DataFrame, root: str, version: str) -> str:
     """Publish ``df`` as the version named ``version`` (names must sort in publication order)."""
     path = f"{root.rstrip('/')}/{version}"

@@ -11,7 +11,7 @@ from pyrocell.plans.live import fire_messages_of
 from pyrocell.schemas import FIRE_DETECTIONS
 from pyrocell.session import configure, fresh_dir
 from pyrocell.sources.feed_csv import parse_feed_files
-from pyrocell.sources.snapshots import path_exists
+from pyrocell.sinks.writes import complete_parts, write_once
 from pyrocell.streaming.common import drain, drain_batches, file_stream, read_sink
 
 FIRE_GLOB = "fire_detections.parquet"
@@ -32,9 +32,9 @@ ALERT_COLUMNS = IDENTITY + ["snapshot", "source_row", "frp", "confidence"]
 def new_detection_alerts(spark: SparkSession, source: str, table: str, checkpoint: str,
                          glob: str | None = None) -> None:
     """Emit one alert per detection identity, from its first fetch (least label, then least
-    source_row).  Each micro-batch keeps the first sighting per identity and appends those not
-    alerted by an earlier batch, into its own batch folder, so a replayed batch rewrites only
-    itself and no alert is emitted twice."""
+    source_row).  Each micro-batch keeps the first sighting per identity and writes those not
+    alerted by an earlier batch into its own batch folder, once: a replayed batch finds its folder
+    complete and writes nothing, so no alert is emitted twice."""
     stream = file_stream(spark, source, FIRE_DETECTIONS, glob)
     rows = stream.where(valid_point()).select(*IDENTITY, "snapshot", "source_row", "frp", "confidence")
 
@@ -42,11 +42,13 @@ def new_detection_alerts(spark: SparkSession, source: str, table: str, checkpoin
         first = (batch.groupBy(*IDENTITY)
                  .agg(F.min(F.struct("snapshot", "source_row", "frp", "confidence")).alias("_f"))
                  .select(*IDENTITY, "_f.*"))
-        if path_exists(spark, table):
-            earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id).select(*IDENTITY)
+        name = f"batch_{batch_id:012d}"
+        parts = [p for n, p in complete_parts(spark, table) if n < name]
+        if parts:
+            earlier = spark.read.parquet(*parts).select(*IDENTITY)
             cond = [first[c].eqNullSafe(earlier[c]) for c in IDENTITY]
             first = first.join(earlier, cond, "left_anti")
-        first.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        write_once(first, table, name)
 
     drain_batches(rows, handle, checkpoint)
 
@@ -66,9 +68,15 @@ def stream_new_detection_alerts(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     root = fresh_dir(spark, "alerts")
     new_detection_alerts(spark, folder, f"{root}/table", f"{root}/_checkpoint", FIRE_GLOB)
-    if not path_exists(spark, f"{root}/table"):
+    return read_alerts(spark, f"{root}/table")
+
+
+def read_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """Every alert written so far (one complete folder per micro-batch)."""
+    parts = [p for _, p in complete_parts(spark, table)]
+    if not parts:
         return spark.createDataFrame([], FIRE_DETECTIONS).select(*ALERT_COLUMNS)
-    return spark.read.parquet(f"{root}/table").select(*ALERT_COLUMNS)
+    return spark.read.parquet(*parts).select(*ALERT_COLUMNS)
 
 
 def stream_publish_detections(spark: SparkSession, folder: str) -> DataFrame:

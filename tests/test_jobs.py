@@ -49,7 +49,7 @@ def test_batch_refresh_serves_and_reruns_unchanged(spark):
     assert _stages(batch_refresh(spark, *args)) == first
     assert sorted(read_served(spark, f"{root}/served/fire_weather").collect()) == served
     assert len(list_snapshots(spark, f"{root}/served/historical_fires")) == 1
-    assert spark.read.parquet(f"{root}/exports/fire_weather").count() == 8
+    assert read_served(spark, f"{root}/exports/fire_weather").count() == 8
 
 
 def test_empty_newest_fetch_writes_nothing(spark):

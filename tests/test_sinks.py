@@ -114,3 +114,17 @@ def test_sqlite_table_in_partitions_without_shape(spark):
     assert ids == list(range(1, 40)) + [100, 250, 251]
     with pytest.raises(ValueError):
         read_sqlite_table(spark, db, "Fires", exclude=["Geometry"])
+
+
+def test_write_once_skips_replays_and_survives_partial_attempts(spark):
+    from pyrocell.sinks.writes import complete_parts, write_once
+    root = fresh_dir(spark, "t_once_batches")
+    assert write_once(_frame(spark, 3), root, "batch_000000000000")
+    assert not write_once(_frame(spark, 3), root, "batch_000000000000")
+    partial = os.path.join(local_path(root), "batch_000000000001")
+    os.makedirs(partial)
+    open(os.path.join(partial, "part-0.parquet"), "w").close()
+    assert write_once(_frame(spark, 2), root, "batch_000000000001")
+    parts = complete_parts(spark, root)
+    assert [n for n, _ in parts] == ["batch_000000000000", "batch_000000000001"]
+    assert spark.read.parquet(*[p for _, p in parts]).count() == 5
