@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyrocell.schemas import (
     FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC, WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC,
 )
 from pyrocell.session import configure, fresh_dir
-from pyrocell.streaming.common import decoded, drain, read_sink, topic_stream
+from pyrocell.sinks.writes import complete_parts, write_once
+from pyrocell.streaming.common import decoded, drain, drain_batches, read_sink, topic_stream
 
 TOPICS = {
     "fire": ("fire_messages.parquet", FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC),
@@ -30,13 +32,31 @@ def ingest_topic(spark: SparkSession, source: str, table: str, rejects: str, che
                  fields: list[str], numeric: list[str], glob: str | None = None) -> tuple:
     """Drain a topic into its append-only table, bad payloads (raw bytes kept) into ``rejects``.
 
-    Two consumers with their own checkpoints share the source: each message lands exactly once
-    in exactly one of the two outputs.
+    One consumer reads and decodes each message once per micro-batch and writes both outputs as
+    that batch's folders, once: a replayed batch finds them complete and writes nothing, so each
+    message lands exactly once in exactly one of the two outputs.  Returns both schemas.
     """
     dec = decoded(topic_stream(spark, source, glob), fields, numeric)
-    good = drain(good_messages(dec, fields), table, f"{checkpoints}/table")
-    bad = drain(bad_messages(dec), rejects, f"{checkpoints}/rejects")
-    return good, bad
+    good_schema = good_messages(dec, fields).schema
+    bad_schema = bad_messages(dec).schema
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch_{batch_id:012d}"
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        write_once(good_messages(batch, fields), table, name)
+        write_once(bad_messages(batch), rejects, name)
+        batch.unpersist()
+
+    drain_batches(dec, handle, checkpoints)
+    return good_schema, bad_schema
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All rows committed to a table of write-once micro-batch folders."""
+    parts = [p for _, p in complete_parts(spark, root)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
 
 
 def dedup_topic(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None,
@@ -51,7 +71,7 @@ def _ingest(spark: SparkSession, folder: str, topic: str, root: str) -> tuple[Da
     glob, fields, numeric = TOPICS[topic]
     table, rejects = f"{root}/{topic}_streaming", f"{root}/{topic}_rejects"
     good, bad = ingest_topic(spark, folder, table, rejects, f"{root}/_checkpoints/{topic}", fields, numeric, glob)
-    return read_sink(spark, table, good), read_sink(spark, rejects, bad)
+    return read_batches(spark, table, good), read_batches(spark, rejects, bad)
 
 
 def stream_ingest_fires(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,15 +33,23 @@ def test_ingest_restart_adds_each_message_once(spark):
     root = fresh_dir(spark, "t_stream")
     src, table, rejects, ck = f"{root}/topic", f"{root}/table", f"{root}/rejects", f"{root}/_ck"
     _messages(spark, 1, 250).write.mode("append").parquet(src)
-    run = lambda: topics.ingest_topic(spark, src, table, rejects, ck, FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC)
+    schemas = {}
+
+    def run():
+        schemas["good"], schemas["bad"] = topics.ingest_topic(
+            spark, src, table, rejects, ck, FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC)
+
+    def counts():
+        return (topics.read_batches(spark, table, schemas["good"]).count(),
+                topics.read_batches(spark, rejects, schemas["bad"]).count())
     run()
-    first = spark.read.parquet(table).count(), spark.read.parquet(rejects).count()
+    first = counts()
     assert sum(first) == 250 and first[1] == len([i for i in range(1, 251) if i % 7 == 0])
     run()
-    assert (spark.read.parquet(table).count(), spark.read.parquet(rejects).count()) == first
+    assert counts() == first
     _messages(spark, 251, 10).write.mode("append").parquet(src)
     run()
-    assert spark.read.parquet(table).count() + spark.read.parquet(rejects).count() == 260
+    assert sum(counts()) == 260
 
 
 def _reference_ingest(folder, table, fields, numeric):
