@@ -50,6 +50,14 @@ def lenient_double(as_double: Column, as_text: Column) -> Column:
     return F.coalesce(as_double, F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast("double")))
 
 
+def _parsed(data: Column, fields: list[str], numeric: list[str]) -> tuple[Column, Column, Column]:
+    text = data.cast("string")
+    as_text = F.from_json(text, T.StructType(
+        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]))
+    as_double = F.from_json(text, T.StructType([T.StructField(f, T.DoubleType()) for f in numeric]))
+    return as_text, as_double, F.is_valid_utf8(data)
+
+
 def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Column:
     """Decode a UTF-8 JSON payload into a struct of the declared fields plus ``reject_reason``.
 
@@ -57,19 +65,32 @@ def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Colum
     message, ``invalid_json`` when the bytes are not UTF-8 text holding one JSON object, and
     ``bad_number`` when a numeric field holds text that is not a number.  Null or absent fields
     are null.  Two parses are needed: a text parse keeps quoted numbers, a double parse keeps
-    bare NaN.
+    bare NaN.  Over a DataFrame prefer ``decode_messages``, which parses each payload once.
     """
-    text = data.cast("string")
-    as_text = F.from_json(text, T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]))
-    as_double = F.from_json(text, T.StructType([T.StructField(f, T.DoubleType()) for f in numeric]))
+    return _decoded_struct(*_parsed(data, fields, numeric), fields, numeric)
+
+
+def decode_messages(df: DataFrame, data: str, fields: list[str], numeric: list[str], out: str = "m") -> DataFrame:
+    """``df`` with column ``out`` holding ``decode_message`` of ``data``, each payload parsed once.
+
+    The two parses are produced by a one-row generator, whose outputs are computed once per row
+    and cannot be inlined into later filters or projections that read several fields.
+    """
+    as_text, as_double, utf8 = _parsed(F.col(data), fields, numeric)
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        as_text.alias("_as_text"), as_double.alias("_as_double"), utf8.alias("_utf8")))))
+    struct = _decoded_struct(F.col("_as_text"), F.col("_as_double"), F.col("_utf8"), fields, numeric)
+    return parsed.withColumn(out, struct).drop("_as_text", "_as_double", "_utf8")
+
+
+def _decoded_struct(as_text: Column, as_double: Column, utf8: Column, fields: list[str], numeric: list[str]) -> Column:
     values = {}
     for f in fields:
         if f in numeric:
             values[f] = lenient_double(as_double[f], as_text[f])
         else:
             values[f] = as_text[f]
-    invalid = (~F.is_valid_utf8(data)) | as_text.isNull() | as_text[CORRUPT].isNotNull()
+    invalid = (~utf8) | as_text.isNull() | as_text[CORRUPT].isNotNull()
     bad = F.lit(False)
     for f in numeric:
         bad = bad | (as_text[f].isNotNull() & values[f].isNull())

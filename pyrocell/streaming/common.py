@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from pyrocell.functions.json_codec import decode_message
+from pyrocell.functions.json_codec import decode_messages
 from pyrocell.schemas import TOPIC_MESSAGES
 from pyrocell.sinks.writes import read_served, replace_table
 from pyrocell.sources.snapshots import list_snapshots
@@ -30,7 +30,7 @@ def topic_stream(spark: SparkSession, path: str, glob: str | None = None, max_fi
 
 def decoded(stream: DataFrame, fields: list[str], numeric: list[str]) -> DataFrame:
     """Messages with their payload decoded into struct ``m`` (fields plus ``reject_reason``)."""
-    return stream.withColumn("m", decode_message(F.col("data"), fields, numeric))
+    return decode_messages(stream, "data", fields, numeric, "m")
 
 
 def drain(df: DataFrame, path: str, checkpoint: str) -> T.StructType:
