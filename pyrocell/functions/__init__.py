@@ -7,7 +7,7 @@ from pyrocell.functions.dates import (
     parse_iso_timestamp, acquired_at,
 )
 from pyrocell.functions.json_codec import (
-    json_object, decode_message, decode_messages, extract_weather_measures, lenient_double,
+    json_object, decode_message, decode_messages, extract_weather_measures, with_weather_measures, lenient_double,
 )
 from pyrocell.functions.urls import build_request_url, shortest_decimal_text
 
@@ -15,5 +15,5 @@ __all__ = [
     "grid_cell", "round_half_away", "valid_point", "is_missing", "normalize_label",
     "julian_to_date", "julian_to_calendar_date", "julian_to_reference_date", "snapshot_label",
     "iso_utc_text", "parse_iso_timestamp", "acquired_at", "json_object", "decode_message", "decode_messages",
-    "extract_weather_measures", "lenient_double", "build_request_url", "shortest_decimal_text",
+    "extract_weather_measures", "with_weather_measures", "lenient_double", "build_request_url", "shortest_decimal_text",
 ]

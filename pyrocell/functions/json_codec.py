@@ -102,6 +102,17 @@ def _integral(c: Column) -> Column:
     return F.when(~F.isnan(c), c.try_cast("long"))
 
 
+def with_weather_measures(df: DataFrame, body: str) -> DataFrame:
+    """``df`` plus temperature, humidity, wind_speed and pressure parsed from column ``body``,
+    each body parsed once per row (through a one-row generator, as in ``decode_messages``)."""
+    parsed = df.select("*", F.inline(F.array(F.struct(F.from_json(F.col(body), WEATHER_BODY).alias("_body")))))
+    b = F.col("_body")
+    return parsed.select(
+        *[F.col(c) for c in df.columns],
+        b["main"]["temp"].alias("temperature"), _integral(b["main"]["humidity"]).alias("humidity"),
+        b["wind"]["speed"].alias("wind_speed"), _integral(b["main"]["pressure"]).alias("pressure"))
+
+
 def extract_weather_measures(body) -> list[Column]:
     """temperature, humidity, wind_speed and pressure from a lookup response body.
 

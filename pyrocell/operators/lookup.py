@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from pyrocell.functions.grid import is_missing
-from pyrocell.functions.json_codec import extract_weather_measures
+from pyrocell.functions.json_codec import with_weather_measures
 from pyrocell.operators.dedup import greatest_row_per_key
 
 
@@ -27,8 +27,8 @@ def lookup_by_answers(points: DataFrame, answers: DataFrame, lat: str = "latitud
     answered again; points with a null or NaN coordinate never match.
     """
     joined = points.join(answers, (points[lat] == answers["_lat"]) & (points[lon] == answers["_lon"]), "left")
-    return joined.select(*[points[c] for c in points.columns], F.col("body").isNotNull().alias("ok"),
-                         *extract_weather_measures(F.col("body"))).drop("body")
+    kept = joined.select(*[points[c] for c in points.columns], F.col("body").isNotNull().alias("ok"), "body")
+    return with_weather_measures(kept, "body").drop("body")
 
 
 FETCH_SCHEMA = T.StructType([T.StructField("status", T.LongType()), T.StructField("body", T.StringType())])

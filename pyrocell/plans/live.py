@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyrocell.functions.sql_text import portable_nan_checks
 from pyrocell.functions.grid import grid_cell, is_missing
 from pyrocell.functions.dates import snapshot_label
-from pyrocell.functions.json_codec import json_object, extract_weather_measures
+from pyrocell.functions.json_codec import json_object, with_weather_measures
 from pyrocell.functions.urls import build_request_url
 from pyrocell.operators.cleaning import (
     CELL, FIRE_CLEAN_COLUMNS, WEATHER_MEASURES, clean_fires, clean_weather, fire_rejects,
@@ -204,7 +204,7 @@ def format_snapshot_id(spark: SparkSession, folder: str) -> DataFrame:
 def extract_weather_json(spark: SparkSession, folder: str) -> DataFrame:
     """The four measures of every successful lookup response."""
     (resp,) = _tables(spark, folder, "weather_responses")
-    return resp.where(F.col("status") == 200).select("response_id", *extract_weather_measures("body"))
+    return with_weather_measures(resp.where(F.col("status") == 200).select("response_id", "body"), "body").drop("body")
 
 
 def encode_fire_messages(spark: SparkSession, folder: str) -> DataFrame:
