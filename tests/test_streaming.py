@@ -217,3 +217,35 @@ def test_feed_file_stream_picks_up_new_files(spark):
     run()
     rows = {(r["file"], r["latitude"], r["frp"]) for r in spark.read.parquet(f"{root}/table").collect()}
     assert rows == {("fires_1.csv", 1.0, 3.0), ("fires_2.csv", -1.0, 9.0)}
+
+
+def test_enrich_fires_matches_python(spark, sf001):
+    import pyarrow.parquet as pq
+    w = pq.read_table(f"{sf001}/weather_readings.parquet").to_pylist()
+    newest = max(r["snapshot"] for r in w)
+    cells = defaultdict(set)
+    for r in w:
+        if r["snapshot"] == newest and usable(r["latitude"]) and usable(r["longitude"]):
+            cells[(round_half_away(r["latitude"]), round_half_away(r["longitude"]))].add(
+                (r["temperature"], r["humidity"], r["wind_speed"], r["pressure"]))
+    want = []
+    for f in _good_distinct(sf001, "fire_messages", FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC):
+        if not (usable(f["latitude"]) and usable(f["longitude"])):
+            continue
+        cell = (round_half_away(f["latitude"]), round_half_away(f["longitude"]))
+        for reading in cells.get(cell) or [(None, None, None, None)]:
+            want.append((f["message_id"], *cell, f["frp"], *reading))
+    assert rows_of(analytics.stream_enrich_fires(spark, sf001).collect()) == rows_of(want)
+
+
+def test_dedup_across_restart(spark):
+    root = fresh_dir(spark, "t_dedup")
+    src, table, ck = f"{root}/topic", f"{root}/table", f"{root}/_ck"
+    first = _messages(spark, 1, 30)
+    first.write.mode("append").parquet(src)
+    schema = topics.dedup_topic(spark, src, table, ck)
+    # Redelivered copies of ten earlier messages arrive with ten new ones.
+    first.where("cast(message_id as int) <= 10").unionByName(_messages(spark, 31, 10)).write.mode("append").parquet(src)
+    topics.dedup_topic(spark, src, table, ck)
+    got = spark.read.schema(schema).parquet(table)
+    assert got.count() == 40 and got.select("message_id").distinct().count() == 40
