@@ -72,8 +72,7 @@ def publish_fetch(fetch: DataFrame, answers: DataFrame, topics_root: str, run_ti
     append_table(fire_messages_of(rows), fire_path)
     weather = rows.where("ok").select("source_row", "latitude", "longitude", "temperature", "humidity",
                                       "wind_speed", "pressure", "ingestion_time")
-    append_table(weather_messages_of(weather.withColumn("snapshot", F.col("source_row")))
-                 .select(F.col("snapshot").cast("long").alias("source_row"), "payload"), weather_path)
+    append_table(weather_messages_of(weather, key="source_row"), weather_path)
     return {"fire": fire_path, "weather": weather_path}
 
 

@@ -116,9 +116,9 @@ def fire_messages_of(fires: DataFrame) -> DataFrame:
     return fires.select("source_row", json_object(fires, FIRE_MESSAGE_MEMBERS).alias("payload"))
 
 
-def weather_messages_of(weather: DataFrame) -> DataFrame:
-    """One weather-topic JSON payload per reading."""
-    return weather.select("snapshot", json_object(weather, WEATHER_MESSAGE_MEMBERS).alias("payload"))
+def weather_messages_of(weather: DataFrame, key: str = "snapshot") -> DataFrame:
+    """One weather-topic JSON payload per reading, next to the ``key`` column."""
+    return weather.select(key, json_object(weather, WEATHER_MESSAGE_MEMBERS).alias("payload"))
 
 
 # --- jobs ----------------------------------------------------------------------------------------
