@@ -58,18 +58,28 @@ def current_detections(fires: DataFrame) -> DataFrame:
 def upsert_fetch(current: DataFrame | None, fetch: DataFrame) -> DataFrame:
     """The keyed table after merging one more fetch (all its rows share one label, newer than any
     label already merged).  Known identities take the fetch's values and count one more fetch;
-    new ones are inserted.  State and fetch are unioned and reduced per identity, so the merge is
-    one aggregation with partial combining, null identity parts compare equal."""
-    incoming = current_detections(fetch)
-    if current is None:
-        return incoming
-    both = current.select(*MERGED_COLUMNS).unionByName(incoming)
-    merged = both.groupBy(*IDENTITY).agg(
-        F.max(F.struct("last_snapshot", *CURRENT_VALUES)).alias("_v"),
-        F.min("first_snapshot").alias("first_snapshot"),
-        F.max("last_snapshot").alias("last_snapshot"),
-        F.sum("n_fetches").alias("n_fetches"),
-    )
+    new ones are inserted.
+
+    Stored rows and the fetch's valid rows are unioned and reduced per identity in a single
+    aggregation (one shuffle, partial combining); the fetch adds at most one to an identity's
+    count however many of its rows repeat it.
+    """
+    rows = fetch.where(valid_point())
+    incoming = rows.select(
+        *IDENTITY, F.struct("snapshot", "source_row", *CURRENT_VALUES).alias("_v"),
+        F.col("snapshot").alias("_first"), F.col("snapshot").alias("_last"),
+        F.lit(0).cast("long").alias("_n"), F.lit(1).alias("_in"))
+    if current is not None:
+        stored = current.select(
+            *IDENTITY,
+            F.struct(F.col("last_snapshot").alias("snapshot"), F.lit(None).cast("long").alias("source_row"),
+                     *CURRENT_VALUES).alias("_v"),
+            F.col("first_snapshot").alias("_first"), F.col("last_snapshot").alias("_last"),
+            F.col("n_fetches").alias("_n"), F.lit(0).alias("_in"))
+        incoming = stored.unionByName(incoming)
+    merged = incoming.groupBy(*IDENTITY).agg(
+        F.max("_v").alias("_v"), F.min("_first").alias("first_snapshot"), F.max("_last").alias("last_snapshot"),
+        (F.sum("_n") + F.max("_in")).alias("n_fetches"))
     return merged.select(*IDENTITY, *[F.col("_v")[c].alias(c) for c in CURRENT_VALUES],
                          "first_snapshot", "last_snapshot", "n_fetches")
 
