@@ -279,7 +279,8 @@ g AS (SELECT {_ID_SQL}, count(DISTINCT snapshot) AS n_fetches, min(snapshot) AS
              max(snapshot) AS last_snapshot, min(ingestion_time) AS first_seen FROM v GROUP BY ALL),
 t AS (SELECT *, CASE WHEN TRY_CAST(acq_date AS DATE) IS NOT NULL AND acq_time >= 0 AND acq_time // 100 < 24
                           AND acq_time % 100 < 60
-                     THEN CAST(TRY_CAST(acq_date AS DATE) AS TIMESTAMPTZ) + to_minutes(CAST((acq_time // 100) * 60 + acq_time % 100 AS BIGINT))
+                     THEN CAST(CAST(TRY_CAST(acq_date AS DATE) AS VARCHAR) || ' 00:00:00+00:00' AS TIMESTAMPTZ)
+                          + to_minutes(CAST((acq_time // 100) * 60 + acq_time % 100 AS BIGINT))
                 END AS acquired FROM g)
 SELECT {_ID_SQL}, n_fetches, first_snapshot, last_snapshot, first_seen, acquired,
        CAST(floor((epoch_us(first_seen) - epoch_us(acquired)) / 60000000.0) AS BIGINT) AS delay_minutes
