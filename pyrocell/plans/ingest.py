@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pyrocell.operators.cleaning import clean_fires
+from pyrocell.operators.cleaning import FIRE_CLEAN_COLUMNS, clean_fires
 from pyrocell.operators.lookup import lookup_by_answers, recorded_answers
 from pyrocell.plans.live import fire_messages_of, latest_fetch, weather_messages_of
 from pyrocell.session import configure, fresh_dir
@@ -107,14 +107,25 @@ def scan_feed(lines: DataFrame, rejects_path: str | None = None) -> DataFrame:
 
 def append_fetches(fires: DataFrame, history_root: str) -> list[str]:
     """Append each fetch's clean detections, with its label, to the history table, one append per
-    fetch in label order.  Existing rows are never rewritten and nothing is deduplicated."""
+    fetch in label order, each into its own ``snapshot=<label>`` folder so readers prune by label.
+    Existing rows are never rewritten and nothing is deduplicated."""
     labels = [r[0] for r in fires.select("snapshot").distinct().orderBy("snapshot").collect()]
     for label in labels:
         fetch = fires.where(F.col("snapshot") == F.lit(label))
-        append_table(clean_fires(fetch, keep=["snapshot"]), history_root)
+        append_table(clean_fires(fetch), f"{history_root.rstrip('/')}/snapshot={label}")
     return labels
 
 
+HISTORY_COLUMNS = ["snapshot"] + FIRE_CLEAN_COLUMNS
+
+
+def read_history(spark: SparkSession, history_root: str, schema) -> DataFrame:
+    """The history table with its columns in their declared order; ``schema`` keeps the label as
+    text however it looks."""
+    return (spark.read.schema(schema).option("basePath", history_root).parquet(history_root)
+            .select(*HISTORY_COLUMNS))
+
+
 # --- jobs ----------------------------------------------------------------------------------------
 
 def ingest_live(spark: SparkSession, folder: str, run_time: datetime = REPLAY_RUN_TIME) -> DataFrame:
@@ -185,4 +196,4 @@ def append_fire_history(spark: SparkSession, folder: str) -> DataFrame:
     fires = read_table(spark, folder, "fire_detections")
     root = fresh_dir(spark, "fire_history")
     append_fetches(fires, root)
-    return spark.read.parquet(root)
+    return read_history(spark, root, clean_fires(fires, keep=["snapshot"]).schema)

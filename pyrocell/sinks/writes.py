@@ -147,9 +147,13 @@ def read_served(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(snaps[-1][1])
 
 
-def append_table(df: DataFrame, root: str) -> None:
-    """Append rows to an append-only table; nothing is deduplicated."""
-    df.write.mode("append").parquet(root)
+def append_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> None:
+    """Append rows to an append-only table; nothing is deduplicated.  ``partition_by`` files the
+    rows under ``col=value`` folders so readers can prune by those columns."""
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(root)
 
 
 def load_if_empty(df: DataFrame, root: str) -> bool:

@@ -103,3 +103,16 @@ def test_publish_fetch_caps_messages_and_skips_failed_lookups(spark):
     assert payload["ingestion_time"] == "2024-07-11T00:00:00.000000+00:00" and "acq_time" not in payload
     small = read_topics(spark, publish_fetch(_fires(spark, "x", 3), answers, fresh_dir(spark, "t_pub"), run_time))
     assert small.where(F.col("topic") == "fire").count() == 3
+
+
+def test_history_appends_once_per_fetch(spark):
+    from pyrocell.operators.cleaning import clean_fires
+    from pyrocell.plans.ingest import append_fetches, read_history
+    fires = _fires(spark, "20240701_000000", 4).unionByName(_fires(spark, "20240701_030000", 3, lat0=11.0))
+    root = fresh_dir(spark, "t_history")
+    assert append_fetches(fires, root) == ["20240701_000000", "20240701_030000"]
+    schema = clean_fires(fires, keep=["snapshot"]).schema
+    assert read_history(spark, root, schema).count() == 7
+    append_fetches(fires.where("snapshot = '20240701_030000'"), root)
+    history = read_history(spark, root, schema)
+    assert history.count() == 10 and history.columns[0] == "snapshot"
