@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyrocell.functions.dates import parse_iso_timestamp
 from pyrocell.functions.grid import grid_cell, is_missing
@@ -17,7 +17,7 @@ from pyrocell.session import configure, fresh_dir
 from pyrocell.sinks.writes import read_served
 from pyrocell.sources.tables import read_table
 from pyrocell.streaming.common import decoded, drain, drain_batches, read_sink, topic_stream, upsert_by_key
-from pyrocell.streaming.topics import TOPICS, good_messages
+from pyrocell.streaming.topics import TOPICS
 
 LATENESS = "25 hours"
 WINDOW = "1 hour"

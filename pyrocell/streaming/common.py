@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from pyrocell.functions.json_codec import decode_messages
 from pyrocell.schemas import TOPIC_MESSAGES

@@ -5,7 +5,6 @@ import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from pyrocell.schemas import (
     FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC, TOPIC_MESSAGES, WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC,
