@@ -30,7 +30,7 @@ def _json_value(c: Column, dtype: T.DataType) -> Column:
         if isinstance(dtype, T.TimestampType):
             c = iso_utc_text(c)
         quoted = F.to_json(F.array(c.cast("string")))
-        text = F.regexp_extract(quoted, r"^\[(.*)\]$", 1)
+        text = F.regexp_extract(quoted, r"(?s)^\[(.*)\]$", 1)
     return F.coalesce(text, F.lit("null"))
 
 

@@ -28,7 +28,7 @@ def split_csv_line(line: Column) -> Column:
     """
     quoted = F.transform(F.split(line, FIELD_SPLIT, -1), lambda x: F.when(
         x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
-        F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')).otherwise(x))
+        F.regexp_replace(F.regexp_extract(x, r'(?s)^"(.*)"$', 1), '""', '"')).otherwise(x))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 

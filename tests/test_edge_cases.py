@@ -137,3 +137,13 @@ def test_weather_body_integral_measures(spark):
     rows = df.select(*extract_weather_measures("body")).collect()
     assert tuple(rows[0]) == (17.5, 57, 5.0, 1013)
     assert tuple(rows[1]) == (1.0, 9, None, 1000)
+
+
+def test_text_with_unicode_line_separators_round_trips(spark):
+    # Values made up for the test: NEL, LINE SEPARATOR and a newline inside text fields.
+    ts = datetime(2024, 7, 1)
+    rows = [(1, 1.0, 2.0, 3.0, "a\u0085b", 1.0, "x y", "l1\nl2", ts)]
+    df = spark.createDataFrame(rows, "source_row bigint, latitude double, longitude double, bright_ti4 double, "
+                                     "confidence string, frp double, daynight string, acq_date string, ingestion_time timestamp")
+    payload = json.loads(fire_messages_of(df).first()["payload"])
+    assert (payload["confidence"], payload["daynight"], payload["acq_date"]) == ("a\u0085b", "x y", "l1\nl2")
