@@ -3,16 +3,39 @@
 from pyspark.sql import Column, functions as F
 
 
+def _positional(sign: Column, digits: Column, exp: Column) -> Column:
+    """``sign`` + the decimal ``d.ddd x 10^exp`` (``digits`` without trailing zeros) without exponent."""
+    n = F.length(digits)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(sign, digits, F.repeat(F.lit("0"), exp - n + 1), F.lit(".0"))
+    point = F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2, n))
+    return F.when(exp < 0, small).when(n - 1 <= exp, whole).otherwise(point)
+
+
+def _from_scientific(text: Column) -> Column:
+    pattern = r"^(-?)(\d)\.(\d+)[eE]\+?(-?\d+)$"
+    digits = F.regexp_replace(F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3)), "0+$", "")
+    return _positional(F.regexp_extract(text, pattern, 1), digits, F.regexp_extract(text, pattern, 4).cast("int"))
+
+
 def shortest_decimal_text(c) -> Column:
     """A double as the shortest decimal text that reads back as the same value, never with an exponent.
 
-    Java's rendering is already shortest but switches to an exponent below 1e-3 and from 1e7;
-    those go through a DECIMAL(38,18) rendering with trailing zeros removed.
+    Spark renders doubles with the JVM's ``Double.toString``, which switches to ``d.dddE<n>`` below
+    1e-3 and from 1e7 (rewritten here by moving the decimal point) and which, before Java 19, can
+    emit one digit too many for values needing 16 or 17 digits; for those, 15 and 16 significant
+    digits are tried first and the first that reads back exactly is kept.
     """
     c = F.col(c) if isinstance(c, str) else c
-    plain = c.cast("string")
-    fixed = F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(plain.contains("E"), fixed).otherwise(plain)
+    java = c.cast("string")
+    significant = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[-.]", ""),
+                                            "^0+|0+$", ""))
+    tries = [F.format_string(f"%.{p - 1}e", c) for p in (15, 16)]
+    shorter = (F.when((significant >= 16) & (tries[0].cast("double") == c), tries[0])
+               .when((significant >= 17) & (tries[1].cast("double") == c), tries[1]))
+    return (F.when(shorter.isNotNull(), _from_scientific(shorter))
+            .when(java.contains("E"), _from_scientific(java))
+            .otherwise(java))
 
 
 def build_request_url(base: str, lat, lon) -> Column:
