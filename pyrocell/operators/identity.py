@@ -94,7 +94,7 @@ def merge_fetches(fires: DataFrame, target_root: str, labels: list[str] | None =
 
     spark = fires.sparkSession
     done = list_snapshots(spark, target_root)
-    last = done[-1][0] if done else None
+    last = done[-1][0].split("~")[0] if done else None
     if labels is None:
         labels = [r[0] for r in fires.select("snapshot").distinct().orderBy("snapshot").collect()]
     todo = [lb for lb in sorted(labels) if last is None or lb > last]

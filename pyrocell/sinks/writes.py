@@ -133,8 +133,18 @@ def complete_parts(spark: SparkSession, root: str) -> list[tuple[str, str]]:
 
 
 def replace_table_as(df: DataFrame, root: str, version: str) -> str:
-    """Publish ``df`` as the version named ``version`` (names must sort in publication order)."""
+    """Publish ``df`` as the version named ``version`` (names must sort in publication order).
+
+    A complete version of that name is refused.  An attempt that died part-way left a folder
+    without its marker; the retry goes to a fresh sibling ``version~<suffix>``, which sorts right
+    after ``version`` and before any later name.
+    """
+    spark = df.sparkSession
+    if any(label.split("~")[0] == version for label, _ in list_snapshots(spark, root)):
+        raise SnapshotExistsError(f"version {version} of the table at {root} exists already")
     path = f"{root.rstrip('/')}/{version}"
+    if path_exists(spark, path):
+        path = f"{path}~{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

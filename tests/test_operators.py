@@ -158,3 +158,18 @@ def test_incremental_merge_equals_one_pass_and_resumes(spark, sf0001):
     assert merge_fetches(subset, target) == labels[3:]
     assert [lb for lb, _ in list_snapshots(spark, target)] == labels
     assert rows_of(read_served(spark, target).collect()) == rows_of(current_detections(subset).collect())
+
+
+def test_incremental_merge_resumes_after_a_write_that_died(spark, sf0001):
+    fires = spark.read.parquet(f"{sf0001}/fire_detections.parquet")
+    labels = sorted(r[0] for r in fires.select("snapshot").distinct().collect())[:3]
+    subset = fires.where(F.col("snapshot").isin(labels))
+    target = fresh_dir(spark, "t_merge_crash")
+    assert merge_fetches(subset, target, labels[:1]) == labels[:1]
+    # An attempt at the second version that wrote files but died before its completion marker.
+    (subset.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{target}/{labels[1]}"))
+    assert merge_fetches(subset, target) == labels[1:]
+    assert merge_fetches(subset, target) == []
+    assert len(list_snapshots(spark, target)) == len(labels)
+    assert rows_of(read_served(spark, target).collect()) == rows_of(current_detections(subset).collect())
