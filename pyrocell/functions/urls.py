@@ -13,26 +13,36 @@ def _positional(sign: Column, digits: Column, exp: Column) -> Column:
 
 
 def _from_scientific(text: Column) -> Column:
-    pattern = r"^(-?)(\d)\.(\d+)[eE]\+?(-?\d+)$"
+    pattern = r"^(-?)(\d)(?:\.(\d+))?[eE]\+?(-?\d+)$"
     digits = F.regexp_replace(F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3)), "0+$", "")
     return _positional(F.regexp_extract(text, pattern, 1), digits, F.regexp_extract(text, pattern, 4).cast("int"))
 
 
+# The least positive normal double, 2**-1022.
+MIN_NORMAL_DOUBLE = 2.2250738585072014e-308
+
+
 def shortest_decimal_text(c) -> Column:
     """A double as the shortest decimal text that reads back as the same value, never with an exponent.
 
     Spark renders doubles with the JVM's ``Double.toString``, which switches to ``d.dddE<n>`` below
     1e-3 and from 1e7 (rewritten here by moving the decimal point) and which, before Java 19, can
-    emit one digit too many for values needing 16 or 17 digits; for those, 15 and 16 significant
-    digits are tried first and the first that reads back exactly is kept.
+    emit more digits than needed, or a farther last digit, once it renders 16 or more, and for
+    subnormal values.  For those, lengths are tried in turn (15 to 17; 1 to 17 for subnormals) and
+    the first that reads back exactly is kept; 15 digits also cover every shorter form of a normal
+    value, whose padding zeros are dropped.
     """
     c = F.col(c) if isinstance(c, str) else c
     java = c.cast("string")
     significant = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[-.]", ""),
                                             "^0+|0+$", ""))
-    tries = [F.format_string(f"%.{p - 1}e", c) for p in (15, 16)]
-    shorter = (F.when((significant >= 16) & (tries[0].cast("double") == c), tries[0])
-               .when((significant >= 17) & (tries[1].cast("double") == c), tries[1]))
+    subnormal = (F.abs(c) < F.lit(MIN_NORMAL_DOUBLE)) & (c != 0)
+    tries = [(subnormal, p) for p in range(1, 18)] + [(significant >= max(p, 16), p) for p in (15, 16, 17)]
+    shorter = None
+    for needed, p in tries:
+        attempt = F.format_string(f"%.{p - 1}e", c)
+        reads_back = needed & (attempt.cast("double") == c)
+        shorter = F.when(reads_back, attempt) if shorter is None else shorter.when(reads_back, attempt)
     return (F.when(shorter.isNotNull(), _from_scientific(shorter))
             .when(java.contains("E"), _from_scientific(java))
             .otherwise(java))
