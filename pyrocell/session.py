@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,8 +26,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "pyrocell",
-                  driver_memory: str = "8g") -> SparkSession:
-    """A local session for tests and small runs; clusters bring their own session."""
+                  driver_memory: str = "8g", shared_folder: str | None = None) -> SparkSession:
+    """A local session for tests and small runs; clusters bring their own session.
+
+    ``shared_folder`` is used for job outputs only where ``spark.checkpoint.dir`` is unset.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -41,21 +43,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if shared_folder and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(shared_folder)
     return configure(spark)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their outputs under it.
+    """The shared folder in which jobs keep their outputs: the one ``spark.checkpoint.dir`` names.
 
-    On a cluster the setting must name shared storage.  Only a local-mode session without
-    the setting gets a fresh folder of its own under the system temp dir.
+    Where that setting is absent, the checkpoint folder given to the session is used.  With
+    neither, the job stops before it writes anything.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="pyrocell-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError("start the session with spark.checkpoint.dir set to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

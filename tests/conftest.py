@@ -20,8 +20,9 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session("local[4]", shuffle_partitions=4)
+def spark(tmp_path_factory):
+    shared = str(tmp_path_factory.mktemp("shared"))
+    s = build_session("local[4]", shuffle_partitions=4, shared_folder=shared)
     yield s
 
 
