@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, quality_rules, sharding, source_mix, url_filter
+from pyrocell.llm import byte_bpe, html_text, quality_rules, sharding, source_mix, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -53,3 +53,8 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     mixed = source_mix.mix_sources(docs, MIX_WEIGHTS, share=MIX_SHARE)
     taken = mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "positions")
     return taken.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read_table(spark, folder, "pages"))
