@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, html_text, quality_rules, sharding, source_mix, url_filter
+from pyrocell.llm import byte_bpe, fingerprints, html_text, quality_rules, sharding, source_mix, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -58,3 +58,8 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, beside an edited version and the next document."""
+    return fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))

@@ -18,11 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def long_array(values: list[int]) -> Column:
+    """A constant array, planned as one literal however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def range_index(value: Column, cuts: list[int]) -> Column:
     """How many of the ascending ``cuts`` are at most ``value``, by binary search; 0 for null."""
     if not cuts:
         return F.lit(0)
-    table = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    table = long_array(cuts)
     steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
     return F.aggregate(
         F.array(*map(F.lit, steps)),
