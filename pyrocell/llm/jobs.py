@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, fingerprints, html_text, quality_rules, sharding, source_mix, url_filter
+from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, quality_rules, sharding, source_mix, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -63,3 +63,8 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document, beside an edited version and the next document."""
     return fingerprints.fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates each document belongs to."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
