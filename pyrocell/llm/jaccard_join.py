@@ -6,9 +6,9 @@ copied to other regions for no close pair to be parted.  Regions are joined the
 and again, until all their members are known to belong together or have been pivots themselves.
 
 Texts without a common shingle all lie at distance 1 from each other, and no pivot can divide
-them.  So the first regions are those of documents that share one of their rarest shingles.  To
-keep them few, these are looked up in a sample of the shingles, chosen by hash and the same for
-all documents of about one size.  Every distance is then worked out on whole sets.
+them.  So the first regions are those of documents that share one of their rarest shingles.  Most
+documents have no near duplicate; a sample of the shingles, chosen by hash and the same for all
+documents of about one size, sets these aside first.  All else is worked out on whole sets.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ WHOLE = 128
 SHARED_WHOLE, SHARED_SAMPLED = LINK_PERCENT, 25
 
 #: Pivots a region gets in the first round, and the factor from round to round.
-PIVOTS, MORE_PIVOTS = 2, 4
+PIVOTS, MORE_PIVOTS = 4, 8
 
 #: Up to so many documents are looked up in the corpus by a broadcast of their ids (8 MB).
 BROADCAST_IDS = 1_000_000
@@ -80,21 +80,42 @@ def whole_set(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "shingles": [s.view(np.int64) for s in sets]})
 
 
-def first_regions(nodes: DataFrame) -> DataFrame:
-    """``region`` and ``node``: documents that share one of their rarest sampled shingles.
+def rare_shared(sets: DataFrame, must_share: int) -> DataFrame:
+    """``node``, ``own`` and ``rare`` of the sets (``node``, ``at``, ``shingles``) that may link.
 
-    With shingles in one order for all, here from rare to common, two sets that share at least a
-    given part of their samples also share one of the first shingles beyond what may differ.
+    Put the shingles of all sets in one order, from rare to common.  Two sets that share at least
+    ``must_share`` percent then share one of the first, beyond the number in which they may differ.
+    ``rare`` holds those; ``own`` counts the shingles that no other set has.  These come first in
+    the order, so a set with many of its own is left out.
     """
-    tokens = nodes.select("node", F.posexplode("samples").alias("at", "sample"))
-    tokens = tokens.select("node", "at", F.size("sample").alias("n"), F.explode("sample").alias("region"))
-    counts = tokens.groupBy("region").count().where("count > 1")
-    shared = tokens.join(counts, "region").groupBy("node", "at", "n").agg(F.sort_array(F.collect_list(F.struct("count", "region"))).alias("shared"))
-    whole = F.get("shared.region", F.lit(0)) < 0  # the mark of level 0 is the sign bit
-    must_share = F.ceil(F.col("n") * F.when(whole, SHARED_WHOLE).otherwise(SHARED_SAMPLED) / 100)
-    # Shingles that no other document has come first in the order and make no region.
-    rarest = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - must_share + 1, F.lit(0)).cast("int"))
-    return shared.select("node", F.explode(rarest).alias("rare")).select("rare.region", "node")
+    tokens = sets.select("node", "at", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    counts = tokens.groupBy("token").count().where("count > 1")
+    shared = tokens.join(counts, "token").groupBy("node", "at", "n").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
+    first = F.size("shared") - F.ceil(F.col("n") * must_share / 100) + 1
+    rare = F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))
+    return shared.select("node", (F.col("n") - F.size("shared")).alias("own"), F.transform(rare, lambda r: r["token"]).alias("rare")).where(F.size("rare") > 0)
+
+
+def may_link(sketched: DataFrame) -> DataFrame:
+    """The nodes whose samples leave room for a link."""
+    sets = sketched.select("node", F.posexplode("samples").alias("at", "shingles"))
+    whole = F.get("shingles", F.lit(0)) < 0  # the mark of level 0 is the sign bit
+    small, great = rare_shared(sets.where(whole), SHARED_WHOLE), rare_shared(sets.where(~whole), SHARED_SAMPLED)
+    return small.select("node").unionByName(great.select("node")).distinct()
+
+
+def unlike(regions: DataFrame) -> DataFrame:
+    """The regions of more than one member; of those with the same members one is kept."""
+    regions = stored(regions, "near-overlapping")
+    members = regions.groupBy("region").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    kept = members.where("n > 1").groupBy("n", "x", "y").agg(F.min("region").alias("region"))
+    return stored(regions.join(kept.select("region"), "region"), "near-regions")
+
+
+def first_regions(sets: DataFrame) -> DataFrame:
+    """``region``, ``node`` and ``own``: the sets that share one of their rarest shingles."""
+    rare = rare_shared(sets.withColumn("at", F.lit(0)), LINK_PERCENT)
+    return unlike(rare.select(F.explode("rare").alias("region"), "node", "own"))
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -114,7 +135,7 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def divided(near: DataFrame) -> DataFrame:
-    """The regions inside a region, from ``region``, ``node``, ``pivot`` and ``distance``.
+    """The regions inside a region, from ``region``, ``node``, ``own``, ``pivot`` and ``distance``.
 
     Let r be the linking distance and D a document's distance from its nearest pivot.  Linked
     documents differ by at most r in their distance from any pivot.  So a document is copied to
@@ -124,35 +145,39 @@ def divided(near: DataFrame) -> DataFrame:
     """
     r = 1 - LINK_PERCENT / 100
     far, slack = 3 * r, 1e-9
-    seen = near.groupBy("region", "node").agg(F.min("distance").alias("nearest"), F.collect_list(F.struct("pivot", "distance")).alias("pivots"))
+    seen = near.groupBy("region", "node", "own").agg(F.min("distance").alias("nearest"), F.collect_list(F.struct("pivot", "distance")).alias("pivots"))
     within = F.filter("pivots", lambda p: (p["distance"] <= F.col("nearest") + 2 * r + slack) & (F.col("nearest") < far))
     outer = F.when(F.col("nearest") >= far - r - slack, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<long>"))
     parts = F.concat(F.transform(within, lambda p: p["pivot"]), outer)
-    return seen.select("region", "node", F.explode(parts).alias("part")).select(
-        F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node")
+    return seen.select("region", "node", "own", F.explode(parts).alias("part")).select(
+        F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node", "own")
 
 
 def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all nodes in ``regions``, by joining these recursively."""
+    """``node`` and ``component`` of all nodes in ``regions``, by joining these recursively.
+
+    The pivots of a region are the sets with the fewest shingles of their own.  Among edited copies
+    that is the one the others stem from, to which they are nearer than to each other.
+    """
     nodes = stored(regions.select("node").distinct(), "near-nodes")
     components, links, pivots = nodes.withColumn("component", F.col("node")), None, PIVOTS
     while True:
         # A region whose members are all connected has no more to tell.
         labelled = regions.join(components, "node")
         opened = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        regions = stored(regions.join(opened.select("region"), "region"), "near-regions")
+        regions = stored(regions.join(opened.select("region"), "region"), "near-open-regions")
         if regions.isEmpty():
             return components
-        ranked = regions.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node"), "node")))
+        ranked = regions.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("own", "node")))
         chosen = ranked.where(F.col("rank") <= pivots).select("region", F.col("node").alias("pivot"))
         placed = regions.join(chosen, "region").where("node != pivot")
-        placed = placed.select("region", "node", "pivot", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+        placed = placed.select("region", "node", "own", "pivot", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         known = stored(similarities(placed.select("a", "b").distinct(), sets), "near-distances")
         found = known.where(100 * F.col("common") >= LINK_PERCENT * F.col("all")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = found if links is None else links.unionByName(found)
         components = stored(connected_components(nodes, links), "near-components")
         rest = placed.join(chosen.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
-        regions = divided(rest.join(known, ["a", "b"]).withColumn("distance", 1 - F.col("common") / F.col("all"))).distinct()
+        regions = unlike(divided(rest.join(known, ["a", "b"]).withColumn("distance", 1 - F.col("common") / F.col("all"))))
         pivots *= MORE_PIVOTS
 
 
@@ -168,11 +193,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketched = stored(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "near-sketches")
     full = sketched.where("n_shingles > 0")
-    distinct = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.any_value("samples").alias("samples"))
-    regions = stored(first_regions(distinct), "near-regions")
+    distinct = full.groupBy("node").agg(F.any_value("samples").alias("samples"))
     least = stored(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-ids")
-    members = least.join(regions.select("node").distinct(), "node", "left_semi")
-    components = linked_nodes(regions, stored(whole_sets(docs, members), "near-sets"))
+    sets = stored(whole_sets(docs, stored(least.join(may_link(distinct), "node", "left_semi"), "near-candidates")), "near-sets")
+    components = linked_nodes(first_regions(sets), sets)
     named = least.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     by_node = named.join(ids, "component").select("node", "component_id")
