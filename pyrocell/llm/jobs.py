@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, quality_rules, sharding, source_mix, url_filter
+from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, quality_rules, sharding, source_mix, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -68,3 +68,9 @@ def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates each document belongs to."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("row.doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
