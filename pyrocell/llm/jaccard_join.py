@@ -181,6 +181,24 @@ def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
         pivots *= MORE_PIVOTS
 
 
+def grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``component`` (null without shingles) and
+    ``component_id`` of every row."""
+    docs = docs.select("doc_id", "text")
+    sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s"))
+    sketched = stored(sketched.select("doc_id", "text_hash", "s.*"), "near-sketches")
+    full = sketched.where("n_shingles > 0")
+    distinct = full.groupBy("node").agg(F.any_value("samples").alias("samples"))
+    least = stored(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-ids")
+    sets = stored(whole_sets(docs, stored(least.join(may_link(distinct), "node", "left_semi"), "near-candidates")), "near-sets")
+    components = linked_nodes(first_regions(sets), sets)
+    named = least.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ids = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    by_node = named.join(ids, "component").select("node", "component", "component_id")
+    joined = sketched.drop("samples").join(by_node, "node", "left")
+    return joined.withColumn("component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -190,16 +208,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words, or null, has no shingles and links with nothing.  Repeated rows each get a row; null
     ids count only where a component has no other.
     """
-    docs = docs.select("doc_id", "text")
-    sketched = stored(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "near-sketches")
-    full = sketched.where("n_shingles > 0")
-    distinct = full.groupBy("node").agg(F.any_value("samples").alias("samples"))
-    least = stored(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-ids")
-    sets = stored(whole_sets(docs, stored(least.join(may_link(distinct), "node", "left_semi"), "near-candidates")), "near-sets")
-    components = linked_nodes(first_regions(sets), sets)
-    named = least.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ids = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_node = named.join(ids, "component").select("node", "component_id")
-    joined = sketched.select("doc_id", "n_shingles", "node").join(by_node, "node", "left")
-    own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", own.alias("component_id"))
+    return grouped(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """One document of each group, that of the least id, with all its columns.
+
+    Texts without words belong to no group and stay.  Of rows with the same id and text one stays.
+    """
+    groups = grouped(docs)
+    first = groups.where("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
+    kept = first.select("first.*").unionByName(groups.where("component is null").select("doc_id", "text_hash")).distinct()
+    kept = kept.select(F.col("doc_id").alias("kept_id"), "text_hash")
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("kept_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return rows.join(kept, same).groupBy("kept_id", "text_hash").agg(F.any_value("row").alias("row")).select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, quality_rules, sharding, source_mix, url_filter
+from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, quality_rules, repeated_spans, sharding, source_mix, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -74,3 +74,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("row.doc_id", "n_lines", "n_removed", F.col("kept_text").alias("text"))
+
+
+def drop_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its long repeated passages."""
+    return repeated_spans.drop_repeated_spans(read_table(spark, folder, "documents"))
