@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pyrocell.llm.shingles import shingle_hashes
-from pyrocell.llm.staging import stored
+from pyrocell.llm.staging import small_batches, stored
 from pyrocell.operators.components import connected_components
 
 #: Documents link at this percentage of common shingles.
@@ -184,6 +184,7 @@ def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
 def grouped(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``component`` (null without shingles) and
     ``component_id`` of every row."""
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s"))
     sketched = stored(sketched.select("doc_id", "text_hash", "s.*"), "near-sketches")

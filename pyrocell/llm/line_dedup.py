@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
-from pyrocell.llm.staging import stored
+from pyrocell.llm.staging import small_batches, stored
 
 #: Edits allowed between near lines, and the characters a line needs for that.
 MAX_EDITS, MIN_NEAR = 2, 40
@@ -150,6 +150,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``MAX_EDITS``; white space at its ends does not count.  Lines below ``MIN_CHARS`` stay.  Rows
     with the same id and text are treated as one document.  A null text stays null.
     """
+    small_batches(docs.sparkSession)
     late = repeated_lines(docs.select("doc_id", "text"))
     late = late.select(F.col("doc_id").alias("late_id"), "text_hash", "positions")
     rows = docs.select(F.struct("*").alias("row"))

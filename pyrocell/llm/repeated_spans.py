@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from pyrocell.llm.staging import stored
+from pyrocell.llm.staging import small_batches, stored
 
 LENGTH = 400
 
@@ -185,6 +185,7 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     ``kept_sha256``.  Strings never reach over the end of a text; all are judged on the input, so
     every copy goes, the first included.  Repeated rows repeat each other.  A null text is empty.
     """
+    small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     starts = repeated_ranges(texts).select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "starts")
     both = texts.join(starts, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")), "left")

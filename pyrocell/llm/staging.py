@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyrocell.session import fresh_dir
@@ -18,6 +18,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of ``rows``, from now on in this session.
+
+    With Spark's usual 10,000 a batch of long texts and what is made of it can outgrow a worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def long_array(values: list[int]) -> Column:
     """A constant array, planned as one literal however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
