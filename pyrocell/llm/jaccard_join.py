@@ -142,22 +142,26 @@ def divided(near: DataFrame) -> DataFrame:
     every pivot within D + 2r, and linked documents meet at the nearest pivot of either.  Where D
     is great, all pivots are about as far; such documents form an outer region, which also takes
     those up to r nearer.
+
+    Where that would more than double a region's rows, pivots cannot divide it; it stays whole.
     """
     r = 1 - LINK_PERCENT / 100
     far, slack = 3 * r, 1e-9
     seen = near.groupBy("region", "node", "own").agg(F.min("distance").alias("nearest"), F.collect_list(F.struct("pivot", "distance")).alias("pivots"))
     within = F.filter("pivots", lambda p: (p["distance"] <= F.col("nearest") + 2 * r + slack) & (F.col("nearest") < far))
     outer = F.when(F.col("nearest") >= far - r - slack, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<long>"))
-    parts = F.concat(F.transform(within, lambda p: p["pivot"]), outer)
-    return seen.select("region", "node", "own", F.explode(parts).alias("part")).select(
-        F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node", "own")
+    parts = seen.select("region", "node", "own", F.concat(F.transform(within, lambda p: p["pivot"]), outer).alias("parts"))
+    whole = parts.groupBy("region").agg((F.sum(F.size("parts")) > 2 * F.count("*")).alias("whole"))
+    parts = parts.join(whole, "region").select("region", "node", "own", F.explode(F.when(F.col("whole"), F.array(F.lit(None).cast("long"))).otherwise(F.col("parts"))).alias("part"))
+    return parts.select(F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node", "own")
 
 
 def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes in ``regions``, by joining these recursively.
 
     The pivots of a region are the sets with the fewest shingles of their own.  Among edited copies
-    that is the one the others stem from, to which they are nearer than to each other.
+    that is the one the others stem from, to which they are nearer than to each other.  Members of
+    small components come before those of great ones: once they are compared, a region is done.
     """
     nodes = stored(regions.select("node").distinct(), "near-nodes")
     components, links, pivots = nodes.withColumn("component", F.col("node")), None, PIVOTS
@@ -165,10 +169,11 @@ def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
         # A region whose members are all connected has no more to tell.
         labelled = regions.join(components, "node")
         opened = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        regions = stored(regions.join(opened.select("region"), "region"), "near-open-regions")
+        sizes = labelled.join(opened.select("region"), "region").groupBy("region", "component").agg(F.count("*").alias("connected"))
+        regions = stored(labelled.join(sizes, ["region", "component"]).drop("component"), "near-open-regions")
         if regions.isEmpty():
             return components
-        ranked = regions.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("own", "node")))
+        ranked = regions.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("connected", "own", "node")))
         chosen = ranked.where(F.col("rank") <= pivots).select("region", F.col("node").alias("pivot"))
         placed = regions.join(chosen, "region").where("node != pivot")
         placed = placed.select("region", "node", "own", "pivot", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
