@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from pyrocell.functions.dates import iso_utc_text
 from pyrocell.schemas import WEATHER_BODY
 
-# Text a numeric message field may hold, as Python's float() reads it: a decimal number with an
-# optional exponent, or nan / inf / infinity in any case, with optional sign and outer white space.
-NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+# Text a numeric message field may hold: a decimal number with an optional exponent, or nan in any
+# case, with optional sign and outer white space.
+NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*$"
 
 CORRUPT = "_corrupt_record"
 
@@ -52,8 +52,11 @@ def lenient_double(as_double: Column, as_text: Column) -> Column:
 
 def _parsed(data: Column, fields: list[str], numeric: list[str]) -> tuple[Column, Column, Column]:
     text = data.cast("string")
-    as_text = F.from_json(text, T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())]))
+    # The parser stops after one value, so the payload is set inside an object whose end must follow it.
+    framed = F.concat(F.lit('{"payload": '), text, F.lit(', "end": 1}'))
+    as_text = F.from_json(framed, T.StructType([
+        T.StructField("payload", T.StructType([T.StructField(f, T.StringType()) for f in fields])),
+        T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())]), {"allowSingleQuotes": "false"})
     as_double = F.from_json(text, T.StructType([T.StructField(f, T.DoubleType()) for f in numeric]))
     return as_text, as_double, F.is_valid_utf8(data)
 
@@ -84,13 +87,15 @@ def decode_messages(df: DataFrame, data: str, fields: list[str], numeric: list[s
 
 
 def _decoded_struct(as_text: Column, as_double: Column, utf8: Column, fields: list[str], numeric: list[str]) -> Column:
+    whole = as_text["end"].eqNullSafe(F.lit(1)) & as_text[CORRUPT].isNull()
+    as_text = as_text["payload"]
     values = {}
     for f in fields:
         if f in numeric:
             values[f] = lenient_double(as_double[f], as_text[f])
         else:
             values[f] = as_text[f]
-    invalid = (~utf8) | as_text.isNull() | as_text[CORRUPT].isNotNull()
+    invalid = (~utf8) | as_text.isNull() | ~F.coalesce(whole, F.lit(False))
     bad = F.lit(False)
     for f in numeric:
         bad = bad | (as_text[f].isNotNull() & values[f].isNull())

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-MAX_ROUNDS = 200
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -47,14 +45,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).where(F.col("src") != F.col("dst"))
     e = e.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     previous = _fingerprint(e)
-    for _ in range(MAX_ROUNDS):
+    while True:
         e = _small_star(_large_star(e)).checkpoint()
         current = _fingerprint(e)
         if current == previous:
             break
         previous = current
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.groupBy("src").agg(F.min("dst").alias("component"))
     return (nodes.select("node").distinct().join(labels, nodes["node"] == labels["src"], "left")
             .select("node", F.coalesce("component", "node").alias("component")))

@@ -215,7 +215,7 @@ def approx_archive_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct incident ids per state (HyperLogLog++, 1% relative standard error)."""
     a = _archive(spark, folder)
     return (a.where(F.col("FOD_ID").isNotNull()).groupBy("STATE")
-            .agg(F.approx_count_distinct("FOD_ID", rsd=0.01).cast("double").alias("n_ids")))
+            .agg(F.approx_count_distinct("FOD_ID", rsd=0.005).cast("double").alias("n_ids")))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------------

@@ -50,7 +50,7 @@ def _parse_against_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     def bad_field(x: Column) -> Column:
         v = x["v"]
         return (v != "") & (
-            (F.array_contains(F.array(*[F.lit(n) for n in integer_names]), x["h"]) & ~v.rlike(INTEGER_TEXT))
+            (F.array_contains(F.array(*[F.lit(n) for n in integer_names]), x["h"]) & (~v.rlike(INTEGER_TEXT) | v.try_cast("bigint").isNull()))
             | (F.array_contains(F.array(*[F.lit(n) for n in decimal_names]), x["h"]) & ~v.rlike(DECIMAL_TEXT)))
 
     pairs = F.arrays_zip(F.col("_header").alias("h"), F.col("_f").alias("v"))

@@ -173,3 +173,26 @@ def test_incremental_merge_resumes_after_a_write_that_died(spark, sf0001):
     assert merge_fetches(subset, target) == []
     assert len(list_snapshots(spark, target)) == len(labels)
     assert rows_of(read_served(spark, target).collect()) == rows_of(current_detections(subset).collect())
+
+
+def test_message_holds_one_json_object(spark):
+    from pyrocell.functions.json_codec import decode_messages
+
+    # Made-up payloads: what follows or replaces the one object spoils the message.
+    cases = {
+        '{"frp": 1}': None, ' {"frp": "2.5"} ': None, '{"frp": NaN}': None, '{"frp": "nan"}': None, "{}": None,
+        '{"frp": 1} x': "invalid_json", '{"frp":1}{"frp":2}': "invalid_json", "{'frp': 1}": "invalid_json", "null": "invalid_json", "": "invalid_json",
+        '{"frp": "inf"}': "bad_number", '{"frp": "high"}': "bad_number",
+    }
+    df = spark.createDataFrame([(text, bytearray(text.encode())) for text in cases], "text string, data binary")
+    found = decode_messages(df, "data", ["frp"], ["frp"]).select("text", "m.reject_reason").collect()
+    assert {r.text: r.reject_reason for r in found} == cases
+
+
+def test_feed_number_too_long_for_its_type(spark):
+    from pyrocell.sources.feed_csv import parse_feed_lines
+
+    lines = [("f", 1, "latitude,longitude,acq_time"), ("f", 2, "1.5,2.5,12345678901234567890"), ("f", 3, "1.5,2.5,1234")]
+    rows, rejects = parse_feed_lines(spark.createDataFrame(lines, "file string, line_no long, line string"))
+    assert [r.line_no for r in rows.collect()] == [3]
+    assert [(r.line_no, r.reason) for r in rejects.collect()] == [(2, "bad_number")]
