@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 
-NUM = re.compile(r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$")
+NUM = re.compile(r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*$")
 
 
 def decode(data: bytes, fields, numeric):
