@@ -9,7 +9,8 @@ by edit distance, computed a column at a time in the bits of one number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from os.path import commonprefix
 
 import pandas as pd
 import xxhash
@@ -26,6 +27,12 @@ MAX_EDITS, MIN_NEAR = 2, 40
 #: Shorter lines, such as short answers or headings, may stand in many texts.
 MIN_CHARS = 20
 
+#: Up to so many lines are looked up in the corpus by a broadcast of their hashes (8 MB).
+BROADCAST_LINES = 1_000_000
+
+#: Characters of two lines that are compared before the rest.
+HEAD = 24
+
 MARGIN = " \t\r"
 
 #: Spark hashes with this seed.
@@ -70,9 +77,16 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     Bit ``i`` of ``up`` and ``down`` says that a column of the distance table rises or falls by 1
     at row ``i``.  The comparison stops in the column from which the last row can no longer come
     back into the band of small distances.
+
+    What the lines begin with in common needs no edits.  Of near lines, the next ``HEAD``
+    characters are within twice the edits, as what they stand for may end a few characters off.
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    same_start = len(commonprefix((a, b)))
+    a, b = a[same_start:], b[same_start:]
+    if min(len(a), len(b)) > HEAD and not within_edits(a[:HEAD], b[:HEAD], 2 * edits):
+        return False
     where: dict[str, int] = {}
     for i, c in enumerate(a):
         where[c] = where.get(c, 0) | 1 << i
@@ -90,18 +104,26 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     return (distance if a else len(b)) <= edits
 
 
-def near_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keys of the lines in a batch of texts; a line that repeats in the batch is entered once."""
-    for batch in batches:
-        lines = {line.strip(MARGIN) for text in batch["text"] if text for line in text.split("\n")}
-        rows = []
-        for line in lines:
-            if len(line) >= MIN_NEAR:
-                digest = xxhash.xxh64_intdigest(line, SEED)
-                line_id = digest - (1 << 64) if digest >> 63 else digest
-                rows += [(key, line_id, False) for key in segment_keys(line)]
-                rows += [(key, line_id, True) for key in set(probe_keys(line))]
-        yield pd.DataFrame(rows, columns=["key", "line", "probe"])
+def keyed_by(keys: Callable[[str], Iterable[int]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Enter each line of a batch of texts under its ``keys``; a line that repeats there is entered once."""
+
+    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = {line.strip(MARGIN) for text in batch["text"] if text for line in text.split("\n")}
+            rows = []
+            for line in lines:
+                if len(line) >= MIN_NEAR:
+                    digest = xxhash.xxh64_intdigest(line, SEED)
+                    line_id = digest - (1 << 64) if digest >> 63 else digest
+                    rows += [(key, line_id) for key in keys(line)]
+            yield pd.DataFrame(rows, columns=["key", "line"])
+
+    return enter
+
+
+def moved_keys(line: str) -> set[int]:
+    """The keys to look up besides those under which the line itself can be found."""
+    return set(probe_keys(line)) - set(segment_keys(line))
 
 
 @pandas_udf(BooleanType())
@@ -111,11 +133,18 @@ def near(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def near_lines(docs: DataFrame) -> DataFrame:
     """Pairs ``line``, ``other`` of different lines within ``MAX_EDITS``, by their hashes, both ways."""
-    keys = docs.select("text").mapInPandas(near_keys, "key long, line long, probe boolean")
-    entered = keys.where(~F.col("probe")).select("key", F.col("line").alias("other"))
-    pairs = keys.where("probe").select("key", "line").join(entered, "key").where("line != other")
-    pairs = stored(pairs.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct(), "line-pairs")
-    met = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    def keyed(keys: Callable[[str], Iterable[int]]) -> DataFrame:
+        """A line that many texts share counts once for each of its keys."""
+        return docs.select("text").mapInPandas(keyed_by(keys), "key long, line long").repartition("key").distinct()
+
+    entered = keyed(segment_keys)
+    others = entered.withColumnRenamed("line", "other")
+    unmoved = entered.join(others, "key").where("line < other")
+    moved = keyed(moved_keys).join(others, "key").where("line != other")
+    pairs = unmoved.unionByName(moved).select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
+    pairs = stored(pairs.distinct(), "line-pairs")
+    met = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines-met")
+    met = F.broadcast(met) if met.count() <= BROADCAST_LINES else met
     texts = lines_of(docs).select("line", "line_text").join(met, "line").groupBy("line").agg(F.any_value("line_text").alias("line_text"))
     texts = stored(texts, "line-texts")
     side = lambda name: texts.select(F.col("line").alias(name), F.col("line_text").alias(f"text_{name}"))
