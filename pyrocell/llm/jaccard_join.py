@@ -36,6 +36,10 @@ WHOLE = 128
 #: is exact.  For the others it fails for less than one linked pair in 10^9.
 SHARED_WHOLE, SHARED_SAMPLED = LINK_PERCENT, 25
 
+#: Linked sets have in common at least this share of the smaller one.  So of that one no more than
+#: the rest comes before the rarest shingle that they share.
+EARLY = 1 - 2 * LINK_PERCENT / (100 + LINK_PERCENT) + 1e-9
+
 #: Pivots a region gets in the first round, and the factor from round to round.
 PIVOTS, MORE_PIVOTS = 4, 8
 
@@ -81,19 +85,21 @@ def whole_set(texts: pd.Series) -> pd.DataFrame:
 
 
 def rare_shared(sets: DataFrame, must_share: int) -> DataFrame:
-    """``node``, ``own`` and ``rare`` of the sets (``node``, ``at``, ``shingles``) that may link.
+    """``node`` and ``rare`` shingles of the sets (``node``, ``at``, ``shingles``) that may link.
 
     Put the shingles of all sets in one order, from rare to common.  Two sets that share at least
     ``must_share`` percent then share one of the first, beyond the number in which they may differ.
-    ``rare`` holds those; ``own`` counts the shingles that no other set has.  These come first in
-    the order, so a set with many of its own is left out.
+    ``rare`` holds those, each as ``region`` with the share of the set that comes ``before`` it.
+    Shingles that no other set has come first, so a set with many of these is left out.
     """
     tokens = sets.select("node", "at", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
     counts = tokens.groupBy("token").count().where("count > 1")
     shared = tokens.join(counts, "token").groupBy("node", "at", "n").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
     first = F.size("shared") - F.ceil(F.col("n") * must_share / 100) + 1
     rare = F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))
-    return shared.select("node", (F.col("n") - F.size("shared")).alias("own"), F.transform(rare, lambda r: r["token"]).alias("rare")).where(F.size("rare") > 0)
+    before = lambda i: (F.col("n") - F.size("shared") + i) / F.col("n")
+    rare = F.transform(rare, lambda r, i: F.struct(r["token"].alias("region"), before(i).alias("before")))
+    return shared.select("node", rare.alias("rare")).where(F.size("rare") > 0)
 
 
 def may_link(sketched: DataFrame) -> DataFrame:
@@ -105,17 +111,19 @@ def may_link(sketched: DataFrame) -> DataFrame:
 
 
 def unlike(regions: DataFrame) -> DataFrame:
-    """The regions of more than one member; of those with the same members one is kept."""
+    """The regions in which two members could link; of those with the same members one is kept."""
     regions = stored(regions, "near-overlapping")
-    members = regions.groupBy("region").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
-    kept = members.where("n > 1").groupBy("n", "x", "y").agg(F.min("region").alias("region"))
+    early = F.col("before") <= EARLY
+    members = regions.groupBy("region").agg(
+        F.count("*").alias("n"), F.max(early).alias("early"), F.bit_xor(F.xxhash64("node", early)).alias("x"), F.bit_xor(F.xxhash64(early, "node")).alias("y")
+    )
+    kept = members.where("n > 1 and early").groupBy("n", "x", "y").agg(F.min("region").alias("region"))
     return stored(regions.join(kept.select("region"), "region"), "near-regions")
 
 
 def first_regions(sets: DataFrame) -> DataFrame:
-    """``region``, ``node`` and ``own``: the sets that share one of their rarest shingles."""
-    rare = rare_shared(sets.withColumn("at", F.lit(0)), LINK_PERCENT)
-    return unlike(rare.select(F.explode("rare").alias("region"), "node", "own"))
+    """``region``, ``node`` and ``before``: the sets that share one of their rarest shingles."""
+    return unlike(rare_shared(sets.withColumn("at", F.lit(0)), LINK_PERCENT).select("node", F.inline("rare")))
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -135,7 +143,7 @@ def similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def divided(near: DataFrame) -> DataFrame:
-    """The regions inside a region, from ``region``, ``node``, ``own``, ``pivot`` and ``distance``.
+    """The regions inside a region, from ``region``, ``node``, ``before``, ``pivot`` and ``distance``.
 
     Let r be the linking distance and D a document's distance from its nearest pivot.  Linked
     documents differ by at most r in their distance from any pivot.  So a document is copied to
@@ -147,42 +155,55 @@ def divided(near: DataFrame) -> DataFrame:
     """
     r = 1 - LINK_PERCENT / 100
     far, slack = 3 * r, 1e-9
-    seen = near.groupBy("region", "node", "own").agg(F.min("distance").alias("nearest"), F.collect_list(F.struct("pivot", "distance")).alias("pivots"))
+    seen = near.groupBy("region", "node", "before").agg(F.min("distance").alias("nearest"), F.collect_list(F.struct("pivot", "distance")).alias("pivots"))
     within = F.filter("pivots", lambda p: (p["distance"] <= F.col("nearest") + 2 * r + slack) & (F.col("nearest") < far))
     outer = F.when(F.col("nearest") >= far - r - slack, F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<long>"))
-    parts = seen.select("region", "node", "own", F.concat(F.transform(within, lambda p: p["pivot"]), outer).alias("parts"))
+    parts = seen.select("region", "node", "before", F.concat(F.transform(within, lambda p: p["pivot"]), outer).alias("parts"))
     whole = parts.groupBy("region").agg((F.sum(F.size("parts")) > 2 * F.count("*")).alias("whole"))
-    parts = parts.join(whole, "region").select("region", "node", "own", F.explode(F.when(F.col("whole"), F.array(F.lit(None).cast("long"))).otherwise(F.col("parts"))).alias("part"))
-    return parts.select(F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node", "own")
+    parts = parts.join(whole, "region").select("region", "node", "before", F.explode(F.when(F.col("whole"), F.array(F.lit(None).cast("long"))).otherwise(F.col("parts"))).alias("part"))
+    return parts.select(F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node", "before")
 
 
 def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes in ``regions``, by joining these recursively.
 
-    The pivots of a region are the sets with the fewest shingles of their own.  Among edited copies
-    that is the one the others stem from, to which they are nearer than to each other.  Members of
-    small components come before those of great ones: once they are compared, a region is done.
+    The pivots of a region are the sets with the least before its shingle.  Among edited copies that
+    is the one the others stem from, to which they are nearer than to each other.  Members of small
+    components come before those of great ones, and those of the greatest are not compared with
+    each other: once all others are compared, the region is done.
+
+    Of two linked sets one comes early, that is, has little before the shingle; only such sets are
+    pivots.  When none is left outside the greatest component, its early members are the pivots for
+    the others, and the region stays whole.
     """
     nodes = stored(regions.select("node").distinct(), "near-nodes")
     components, links, pivots = nodes.withColumn("component", F.col("node")), None, PIVOTS
     while True:
         # A region whose members are all connected has no more to tell.
         labelled = regions.join(components, "node")
-        opened = labelled.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        sizes = labelled.join(opened.select("region"), "region").groupBy("region", "component").agg(F.count("*").alias("connected"))
-        regions = stored(labelled.join(sizes, ["region", "component"]).drop("component"), "near-open-regions")
+        sizes = labelled.groupBy("region", "component").agg(F.count("*").alias("connected"), F.min("before").alias("least"))
+        greatest = F.max(F.struct("connected", "least", "component"))["component"].alias("greatest")
+        opened = sizes.groupBy("region").agg(F.count("*").alias("parts"), greatest).where("parts > 1").select("region", "greatest")
+        labelled = labelled.join(sizes.drop("least"), ["region", "component"]).join(opened, "region")
+        regions = stored(labelled.select("region", "node", "before", "connected", (F.col("component") == F.col("greatest")).alias("main")), "near-open-regions")
         if regions.isEmpty():
             return components
-        ranked = regions.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("connected", "own", "node")))
+        early = F.col("before") <= EARLY
+        turns = regions.groupBy("region").agg((~F.max(early & ~F.col("main"))).alias("last"))
+        regions = regions.join(turns, "region")
+        able = regions.where(early & (F.col("main") == F.col("last")))
+        ranked = able.withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy("connected", "before", "node")))
         chosen = ranked.where(F.col("rank") <= pivots).select("region", F.col("node").alias("pivot"))
-        placed = regions.join(chosen, "region").where("node != pivot")
-        placed = placed.select("region", "node", "own", "pivot", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+        placed = regions.join(chosen, "region").where("node != pivot and not (last and main)")
+        placed = placed.select("region", "node", "before", "pivot", "last", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
         known = stored(similarities(placed.select("a", "b").distinct(), sets), "near-distances")
         found = known.where(100 * F.col("common") >= LINK_PERCENT * F.col("all")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = found if links is None else links.unionByName(found)
         components = stored(connected_components(nodes, links), "near-components")
-        rest = placed.join(chosen.select("region", F.col("pivot").alias("node")), ["region", "node"], "left_anti")
-        regions = unlike(divided(rest.join(known, ["a", "b"]).withColumn("distance", 1 - F.col("common") / F.col("all"))))
+        used = chosen.select("region", F.col("pivot").alias("node"))
+        rest = placed.where("not last").join(used, ["region", "node"], "left_anti")
+        inner = divided(rest.join(known, ["a", "b"]).withColumn("distance", 1 - F.col("common") / F.col("all")))
+        regions = unlike(inner.unionByName(regions.where("last").join(used, ["region", "node"], "left_anti").select(*inner.columns)))
         pivots *= MORE_PIVOTS
 
 

@@ -134,10 +134,10 @@ def near(a: pd.Series, b: pd.Series) -> pd.Series:
 def near_lines(docs: DataFrame) -> DataFrame:
     """Pairs ``line``, ``other`` of different lines within ``MAX_EDITS``, by their hashes, both ways."""
     def keyed(keys: Callable[[str], Iterable[int]]) -> DataFrame:
-        """A line that many texts share counts once for each of its keys."""
-        return docs.select("text").mapInPandas(keyed_by(keys), "key long, line long").repartition("key").distinct()
+        return docs.select("text").mapInPandas(keyed_by(keys), "key long, line long")
 
-    entered = keyed(segment_keys)
+    # A line that many texts share is found once under each of its keys.
+    entered = keyed(segment_keys).repartition("key").distinct()
     others = entered.withColumnRenamed("line", "other")
     unmoved = entered.join(others, "key").where("line < other")
     moved = keyed(moved_keys).join(others, "key").where("line != other")
