@@ -14,10 +14,10 @@ from pyrocell.operators.dedup import greatest_row_per_key
 from pyrocell.plans.live import latest_fetch
 from pyrocell.schemas import TOPIC_MESSAGES
 from pyrocell.session import configure, fresh_dir
-from pyrocell.sinks.writes import read_served
+from pyrocell.sinks.writes import read_served, write_once
 from pyrocell.sources.tables import read_table
 from pyrocell.streaming.common import decoded, drain, drain_batches, read_sink, topic_stream, upsert_by_key
-from pyrocell.streaming.topics import TOPICS
+from pyrocell.streaming.topics import TOPICS, land_distinct, read_batches
 
 LATENESS = "25 hours"
 WINDOW = "1 hour"
@@ -25,8 +25,14 @@ MATCH_MINUTES = 10
 
 
 def _decoded_topic(spark: SparkSession, source: str, topic: str, glob: str | None = None) -> DataFrame:
-    default_glob, fields, numeric = TOPICS[topic]
-    dec = decoded(topic_stream(spark, source, glob or default_glob), fields, numeric)
+    default_glob = TOPICS[topic][0]
+    return _good(topic_stream(spark, source, glob or default_glob), topic)
+
+
+def _good(messages: DataFrame, topic: str) -> DataFrame:
+    """The messages whose payload can be decoded, with its fields."""
+    _, fields, numeric = TOPICS[topic]
+    dec = decoded(messages, fields, numeric)
     return dec.where(F.col("m.reject_reason").isNull()).select(
         "message_id", "publish_time", *[F.col("m")[f].alias(f) for f in fields])
 
@@ -39,44 +45,60 @@ def _timed_points(df: DataFrame) -> DataFrame:
 
 # --- cell window counts ----------------------------------------------------------------------------
 
-def cell_window_counts(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None) -> None:
-    """Fire messages per cell and one-hour event-time window, deduplicated by id.  Each micro-batch
-    upserts the windows it changed, so late messages (up to ``LATENESS``) update earlier windows;
-    state is dropped once the event-time watermark passes a window."""
-    msgs = (_timed_points(_decoded_topic(spark, source, "fire", glob))
-            .withWatermark("event_time", LATENESS)
-            .dropDuplicatesWithinWatermark(["message_id"]))
-    frp = F.when(~F.isnan("frp"), F.col("frp"))
-    counts = (msgs.select("event_time", *grid_cell("latitude", "longitude"), frp.alias("frp"))
-              .groupBy(F.window("event_time", WINDOW), *CELL)
-              .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("frp").alias("total_frp"))
-              .select(F.col("window.start").alias("window_start"), *CELL, "n_messages", "total_frp"))
-    keys = ["window_start"] + CELL
-    drain_batches(counts, lambda b, _id: upsert_by_key(b, table, keys), checkpoint, "update")
+WINDOW_KEYS = ["window_start"] + CELL
+WINDOW_COUNTS = "window_start timestamp, lat_round double, lon_round double, n_messages bigint, total_frp double"
+
+
+def cell_window_counts(spark: SparkSession, source: str, messages: str, table: str, checkpoint: str,
+                       glob: str | None = None) -> None:
+    """Fire messages per cell and one-hour event-time window, deduplicated by id in ``messages``.
+
+    Each micro-batch adds its own counts to ``table``, so late messages update earlier windows and
+    nothing is rewritten; ``read_cell_window_counts`` adds them up."""
+    def count(new: DataFrame, name: str) -> None:
+        frp = F.when(~F.isnan("frp"), F.col("frp"))
+        counts = (_timed_points(_good(new, "fire"))
+                  .select("event_time", *grid_cell("latitude", "longitude"), frp.alias("frp"))
+                  .groupBy(F.window("event_time", WINDOW), *CELL)
+                  .agg(F.count(F.lit(1)).alias("n_messages"), F.sum("frp").alias("total_frp"))
+                  .select(F.col("window.start").alias("window_start"), *CELL, "n_messages", "total_frp"))
+        write_once(counts, table, name)
+
+    land_distinct(topic_stream(spark, source, glob or TOPICS["fire"][0]), messages, checkpoint, use=count)
+
+
+def read_cell_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    return (read_batches(spark, table, WINDOW_COUNTS).groupBy(*WINDOW_KEYS)
+            .agg(F.sum("n_messages").alias("n_messages"), F.sum("total_frp").alias("total_frp")))
 
 
 # --- lateness --------------------------------------------------------------------------------------
 
-def late_messages(spark: SparkSession, source: str, table: str, checkpoint: str) -> None:
+LATE_COUNTS = "topic string, publish_hour timestamp, n_messages bigint, n_late bigint, max_lag_seconds bigint"
+
+
+def late_messages(spark: SparkSession, source: str, messages: str, table: str, checkpoint: str) -> None:
     """Per topic and publish hour: messages, those published over an hour after their payload
-    time, and the greatest lag in whole seconds."""
-    parts = []
-    for topic, (glob, _, _) in TOPICS.items():
-        s = topic_stream(spark, source, glob).withColumn("topic", F.lit(topic))
-        parts.append(s)
-    s = parts[0].unionByName(parts[1])
-    event = parse_iso_timestamp(F.from_json(F.col("data").cast("string"), "ingestion_time string")["ingestion_time"])
-    lag_us = F.unix_micros("publish_time") - F.unix_micros("event_time")
-    s = (s.withWatermark("publish_time", LATENESS)
-         .dropDuplicatesWithinWatermark(["topic", "message_id"])
-         .withColumn("event_time", event)
-         .withColumn("lag_us", lag_us))
-    counts = (s.groupBy("topic", F.window("publish_time", WINDOW))
-              .agg(F.count(F.lit(1)).alias("n_messages"),
-                   F.count(F.when(F.col("lag_us") > 3_600_000_000, 1)).alias("n_late"),
-                   F.floor(F.max("lag_us") / F.lit(1_000_000)).cast("long").alias("max_lag_seconds"))
-              .select("topic", F.col("window.start").alias("publish_hour"), "n_messages", "n_late", "max_lag_seconds"))
-    drain_batches(counts, lambda b, _id: upsert_by_key(b, table, ["topic", "publish_hour"]), checkpoint, "update")
+    time, and the greatest lag in whole seconds.  Each micro-batch adds its own counts to
+    ``table``; ``read_late_messages`` adds them up."""
+    fires, weather = (topic_stream(spark, source, glob).withColumn("topic", F.lit(topic)) for topic, (glob, _, _) in TOPICS.items())
+
+    def count(new: DataFrame, name: str) -> None:
+        event = parse_iso_timestamp(F.from_json(F.col("data").cast("string"), "ingestion_time string")["ingestion_time"])
+        lag_us = F.unix_micros("publish_time") - F.unix_micros("event_time")
+        counts = (new.withColumn("event_time", event).withColumn("lag_us", lag_us)
+                  .groupBy("topic", F.date_trunc("hour", "publish_time").alias("publish_hour"))
+                  .agg(F.count(F.lit(1)).alias("n_messages"),
+                       F.count(F.when(F.col("lag_us") > 3_600_000_000, 1)).alias("n_late"),
+                       F.floor(F.max("lag_us") / F.lit(1_000_000)).cast("long").alias("max_lag_seconds")))
+        write_once(counts, table, name)
+
+    land_distinct(fires.unionByName(weather), messages, checkpoint, keys=("topic", "message_id"), use=count)
+
+
+def read_late_messages(spark: SparkSession, table: str) -> DataFrame:
+    return (read_batches(spark, table, LATE_COUNTS).groupBy("topic", "publish_hour")
+            .agg(F.sum("n_messages").alias("n_messages"), F.sum("n_late").alias("n_late"), F.max("max_lag_seconds").alias("max_lag_seconds")))
 
 
 # --- newest reading per cell -----------------------------------------------------------------------
@@ -103,18 +125,22 @@ def latest_weather_per_cell(spark: SparkSession, source: str, table: str, checkp
 
 # --- enrichment with batch weather ----------------------------------------------------------------
 
-def enrich_fires(spark: SparkSession, source: str, weather: DataFrame, table: str, checkpoint: str,
-                 glob: str | None = None):
-    """Join each distinct fire message to the batch weather of its cell (left join)."""
+ENRICHED = ("message_id string, lat_round double, lon_round double, frp double, "
+            "temperature double, humidity bigint, wind_speed double, pressure bigint")
+
+
+def enrich_fires(spark: SparkSession, source: str, weather: DataFrame, messages: str, table: str, checkpoint: str,
+                 glob: str | None = None) -> None:
+    """Join each distinct fire message to the batch weather of its cell (left join);
+    ``read_batches`` reads the table."""
     static = clean_weather(weather)
-    msgs = (_decoded_topic(spark, source, "fire", glob)
-            .where(~is_missing("latitude") & ~is_missing("longitude"))
-            .withWatermark("publish_time", LATENESS)
-            .dropDuplicatesWithinWatermark(["message_id"]))
-    out = (msgs.select("message_id", *grid_cell("latitude", "longitude"), "frp")
-           .join(static, CELL, "left")
-           .select("message_id", *CELL, "frp", *WEATHER_VALUES))
-    return drain(out, table, checkpoint)
+
+    def enrich(new: DataFrame, name: str) -> None:
+        fires = _good(new, "fire").where(~is_missing("latitude") & ~is_missing("longitude"))
+        out = fires.select("message_id", *grid_cell("latitude", "longitude"), "frp").join(static, CELL, "left")
+        write_once(out.select("message_id", *CELL, "frp", *WEATHER_VALUES), table, name)
+
+    land_distinct(topic_stream(spark, source, glob or TOPICS["fire"][0]), messages, checkpoint, use=enrich)
 
 
 # --- fire-weather stream join ---------------------------------------------------------------------
@@ -172,23 +198,23 @@ def good_messages_with_id(dec: DataFrame, fields: list[str]) -> DataFrame:
 # --- jobs ----------------------------------------------------------------------------------------
 
 def stream_cell_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fire messages per cell and hour; returns the upserted table."""
+    """Fire messages per cell and hour; returns the totals."""
     configure(spark)
     root = fresh_dir(spark, "cell_windows")
-    cell_window_counts(spark, folder, f"{root}/table", f"{root}/_checkpoint")
-    return read_served(spark, f"{root}/table")
+    cell_window_counts(spark, folder, f"{root}/messages", f"{root}/table", f"{root}/_checkpoint")
+    return read_cell_window_counts(spark, f"{root}/table")
 
 
 def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic lateness per publish hour; returns the upserted table."""
+    """Topic lateness per publish hour; returns the totals."""
     configure(spark)
     root = fresh_dir(spark, "late_messages")
-    late_messages(spark, folder, f"{root}/table", f"{root}/_checkpoint")
-    return read_served(spark, f"{root}/table")
+    late_messages(spark, folder, f"{root}/messages", f"{root}/table", f"{root}/_checkpoint")
+    return read_late_messages(spark, f"{root}/table")
 
 
 def stream_latest_weather_per_cell(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest weather reading per cell from the weather topic; returns the upserted table."""
+    """Newest weather reading per cell from the weather topic; returns the totals."""
     configure(spark)
     root = fresh_dir(spark, "latest_weather")
     latest_weather_per_cell(spark, folder, f"{root}/table", f"{root}/_checkpoint")
@@ -200,8 +226,8 @@ def stream_enrich_fires(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     root = fresh_dir(spark, "enrich_fires")
     weather = latest_fetch(read_table(spark, folder, "weather_readings"))
-    schema = enrich_fires(spark, folder, weather, f"{root}/table", f"{root}/_checkpoint")
-    return read_sink(spark, f"{root}/table", schema)
+    enrich_fires(spark, folder, weather, f"{root}/messages", f"{root}/table", f"{root}/_checkpoint")
+    return read_batches(spark, f"{root}/table", ENRICHED)
 
 
 def stream_fire_weather_join(spark: SparkSession, folder: str) -> DataFrame:

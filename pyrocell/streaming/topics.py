@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyrocell.schemas import (
-    FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC, WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC,
+    FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC, TOPIC_MESSAGES, WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC,
 )
 from pyrocell.session import configure, fresh_dir
 from pyrocell.sinks.writes import complete_parts, write_once
-from pyrocell.streaming.common import decoded, drain, drain_batches, read_sink, topic_stream
+from pyrocell.streaming.common import decoded, drain_batches, topic_stream
 
 TOPICS = {
     "fire": ("fire_messages.parquet", FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC),
     "weather": ("weather_messages.parquet", WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC),
 }
-DEDUP_HORIZON = "2 days"
 
 
 def good_messages(stream: DataFrame, fields: list[str]) -> DataFrame:
@@ -59,12 +60,35 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*parts)
 
 
-def dedup_topic(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None,
-                horizon: str = DEDUP_HORIZON):
-    """Land each message id once.  Redelivered copies repeat the row, publish time included, so
-    ids are remembered until the publish-time watermark passes them by ``horizon``."""
-    s = topic_stream(spark, source, glob).withWatermark("publish_time", horizon)
-    return drain(s.dropDuplicatesWithinWatermark(["message_id"]), table, checkpoint)
+def land_distinct(stream: DataFrame, store: str, checkpoint: str, keys: tuple[str, ...] = ("message_id",),
+                  use: Callable[[DataFrame, str], None] | None = None) -> None:
+    """Land each message of a stream once in ``store``, whenever it comes and however late its copies.
+
+    Redelivered copies repeat the row, publish time included.  So a micro-batch is compared with the
+    stored messages of its own publish days only; no state is kept and no message is too old.
+    ``use(new, name)`` gets what a batch added.  A replayed batch hands over the same messages under
+    the same name again, so ``use`` writes them under that name, once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark, name = batch.sparkSession, f"batch_{batch_id:012d}"
+        day = F.coalesce(F.to_date("publish_time"), F.lit("0001-01-01").cast("date"))
+        new = batch.dropDuplicates(list(keys)).withColumn("publish_day", day)
+        schema = new.schema
+        earlier = [p for n, p in complete_parts(spark, store) if n < name]
+        if earlier:
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            known = spark.read.schema(schema).parquet(*earlier).where(F.col("publish_day").isin(days)).select(*keys)
+            new = new.join(known, [new[k].eqNullSafe(known[k]) for k in keys], "left_anti")
+        write_once(new.sortWithinPartitions("publish_day"), store, name)
+        if use:
+            use(spark.read.schema(schema).parquet(dict(complete_parts(spark, store))[name]).drop("publish_day"), name)
+
+    drain_batches(stream, handle, checkpoint)
+
+
+def dedup_topic(spark: SparkSession, source: str, table: str, checkpoint: str, glob: str | None = None) -> None:
+    """Land each message id of a topic once; ``read_batches`` reads the table."""
+    land_distinct(topic_stream(spark, source, glob), table, checkpoint)
 
 
 def _ingest(spark: SparkSession, folder: str, topic: str, root: str) -> tuple[DataFrame, DataFrame]:
@@ -102,5 +126,5 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The fire topic with redelivered copies dropped; returns the deduplicated table."""
     configure(spark)
     root = fresh_dir(spark, "stream_dedup")
-    schema = dedup_topic(spark, folder, f"{root}/table", f"{root}/_checkpoint", TOPICS["fire"][0])
-    return read_sink(spark, f"{root}/table", schema)
+    dedup_topic(spark, folder, f"{root}/table", f"{root}/_checkpoint", TOPICS["fire"][0])
+    return read_batches(spark, f"{root}/table", TOPIC_MESSAGES)

@@ -5,13 +5,14 @@ import math
 from collections import defaultdict
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
 
 from pyrocell.schemas import (
     FIRE_MESSAGE_FIELDS, FIRE_MESSAGE_NUMERIC, TOPIC_MESSAGES, WEATHER_MESSAGE_FIELDS, WEATHER_MESSAGE_NUMERIC,
 )
 from pyrocell.session import fresh_dir
 from pyrocell.streaming import analytics, feed, topics
-from pyrocell.plans.live import fire_messages_of
+from pyrocell.plans.live import fire_messages_of, latest_fetch
 from tests.conftest import rows_of
 from tests.reference_decode import decode, load, parse_time, round_half_away, usable
 
@@ -242,9 +243,28 @@ def test_dedup_across_restart(spark):
     src, table, ck = f"{root}/topic", f"{root}/table", f"{root}/_ck"
     first = _messages(spark, 1, 30)
     first.write.mode("append").parquet(src)
-    schema = topics.dedup_topic(spark, src, table, ck)
+    topics.dedup_topic(spark, src, table, ck)
     # Redelivered copies of ten earlier messages arrive with ten new ones.
     first.where("cast(message_id as int) <= 10").unionByName(_messages(spark, 31, 10)).write.mode("append").parquet(src)
     topics.dedup_topic(spark, src, table, ck)
-    got = spark.read.schema(schema).parquet(table)
+    got = topics.read_batches(spark, table, TOPIC_MESSAGES)
     assert got.count() == 40 and got.select("message_id").distinct().count() == 40
+
+
+def test_old_messages_that_come_last_still_count(spark, sf001):
+    recorded = spark.read.parquet(f"{sf001}/fire_messages.parquet")
+    middle = recorded.selectExpr("timestamp_micros(cast(percentile(unix_micros(publish_time), 0.5) as bigint)) as t").first()["t"]
+    root = fresh_dir(spark, "t_order")
+    weather = latest_fetch(spark.read.parquet(f"{sf001}/weather_readings.parquet"))
+    for part in (recorded.where(F.col("publish_time") >= middle), recorded.where(F.col("publish_time") < middle), recorded.limit(20)):
+        part.write.mode("append").parquet(f"{root}/topic")
+        topics.dedup_topic(spark, f"{root}/topic", f"{root}/ids", f"{root}/_ids")
+        analytics.cell_window_counts(spark, f"{root}/topic", f"{root}/m1", f"{root}/counts", f"{root}/_counts", "*.parquet")
+        analytics.enrich_fires(spark, f"{root}/topic", weather, f"{root}/m2", f"{root}/fires", f"{root}/_fires", "*.parquet")
+    ids = topics.read_batches(spark, f"{root}/ids", TOPIC_MESSAGES)
+    assert rows_of(ids.select("message_id").collect()) == rows_of(recorded.select("message_id").distinct().collect())
+    counts = ["window_start", "lat_round", "lon_round", "n_messages"]
+    got = analytics.read_cell_window_counts(spark, f"{root}/counts").select(counts)
+    assert rows_of(got.collect()) == rows_of(analytics.stream_cell_window_counts(spark, sf001).select(counts).collect())
+    got = topics.read_batches(spark, f"{root}/fires", analytics.ENRICHED)
+    assert rows_of(got.collect()) == rows_of(analytics.stream_enrich_fires(spark, sf001).collect())
