@@ -1,14 +1,15 @@
 """Fingerprints of weighted terms by consistent weighted sampling.
 
 The terms of a text are its pairs of neighbouring words (the last word also stands alone),
-weighted by how often they occur.  For each term the sampler draws gamma variates from the term's
-hash, so every text draws the same ones.  The term with the least value is the sample, together
-with a step that depends on its weight.  Two texts agree on a sample with the probability of their
-generalised Jaccard similarity: the sum of the smaller weights over the sum of the greater ones.
-
-Terms are first dealt to bins by their hash, and each bin keeps one sample, so every term is drawn
-for once.  Bins that are empty in both texts say nothing and do not count.  All of it is column
-expressions.
+weighted by how often they occur.  Each of the ``SAMPLES`` samples is drawn over all of them, apart
+from the other samples.  Two texts agree on a sample with the probability of their generalised
+Jaccard similarity: the sum of the smaller weights over the sum of the greater ones.
+
+A sample is the copy of a term at which an event comes first, when events come to every copy at the
+same rate and at times that follow from its hash.  The events of all samples are drawn as one
+Poisson process for each copy, and each event is dealt to a sample at random; that is the same as a
+process for each sample.  Only the first events matter, so long texts need few for each copy.  All
+of it is column expressions.
 """
 
 from __future__ import annotations
@@ -21,8 +22,18 @@ from pyspark.sql import functions as F
 
 from pyrocell.llm.staging import long_array, range_index
 
-#: A packed sample: the bin, the value that decides in the bin, and the name it is known by.
-BIN_BITS, VALUE_BITS, NAME_BITS = 6, 30, 24
+SAMPLES = 64
+
+#: A packed event: its sample, the unit of time in which it comes, and its place in the unit.  The
+#: last bits of the place are the name it is known by.
+UNIT_BITS, PLACE_BITS, NAME_BITS = 12, 45, 24
+
+#: Events a sample gets on average at first, and where one of the samples got none.  The second
+#: fails for one text in 10^26.
+FEW, MANY = 8, 64
+
+#: A hash below the n-th of these stands for fewer than n events (Poisson distribution of mean 1).
+EVENT_CUTS = [int(sum(math.exp(-1) / math.factorial(i) for i in range(n)) * 2**64) - 2**63 for n in range(1, 18)]
 
 #: Documents that one task puts in order, and the most such groups.
 GROUP_ROWS = 1000
@@ -48,49 +59,51 @@ def weighted_terms(text: Column) -> Column:
     return let(F.sort_array(pairs), counted)
 
 
-def gamma(bits: Column) -> Column:
-    """A variate of the gamma distribution of shape 2: two exponential ones from a hash's halves."""
-    low, high = bits.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(bits, 32)
-    return F.lit(64 * math.log(2)) - F.log((low + F.lit(0.5)) * (high + F.lit(0.5)))
+def copies(terms: Column) -> Column:
+    """A hash for every copy of every term; the n-th copy has the same one in all texts."""
+    more = F.transform(F.filter(terms, lambda t: t["weight"] > 1), lambda t: F.transform(F.sequence(F.lit(2), t["weight"]), lambda n: F.xxhash64(t["term"], n)))
+    return F.concat(F.transform(terms, lambda t: t["term"]), F.flatten(more))
 
 
-def offer(term: Column, ln_value: Column, step: Column) -> Column:
-    """A packed sample: bin, value and a name made of term and step."""
-    scaled = F.greatest(F.least(ln_value + F.lit(96.0), F.lit(127.0)), F.lit(0.0)) * F.lit(float(1 << (VALUE_BITS - 7)))
-    name = (term + step).bitwiseAND(F.lit((1 << NAME_BITS) - 1))
-    bin_ = F.shiftleft(F.shiftrightunsigned(term, 64 - BIN_BITS), VALUE_BITS + NAME_BITS)
-    return bin_ + F.shiftleft(scaled.cast("bigint"), NAME_BITS) + name
+def events(of: Column, unit: Column) -> Column:
+    """The packed events that come to the copies in a unit of time, one for each on average.
 
+    A copy has an event for each of ``EVENT_CUTS`` that its hash reaches.
+    """
+    keep = F.lit(~(((1 << UNIT_BITS) - 1) << PLACE_BITS) & (1 << 63) - 1)
+    event = lambda x, cut: F.xxhash64(x, cut).bitwiseAND(keep) + F.shiftleft(unit.cast("bigint"), PLACE_BITS)
 
-def samples(terms: Column) -> Column:
-    """The packed sample that each weighted term offers to its bin.
+    def drawn(bits: Column) -> Column:
+        reach = lambda cut: F.filter(bits, lambda x: x >= cut)
+        one, two, *more = map(F.lit, EVENT_CUTS)
+        # Few copies have more than two events; only these go through the other cuts.
+        further = F.transform(reach(more[0]), lambda x: F.transform(F.filter(F.array(*more), lambda cut: x >= cut), lambda cut: event(x, cut)))
+        return F.concat(F.transform(reach(one), lambda x: event(x, one)), F.transform(reach(two), lambda x: event(x, two)), F.flatten(further))
 
-    With ``r`` and ``c`` gamma and ``beta`` uniform, a weight ``w`` is at step
-    ``floor(ln w / r + beta)``, and its value is ``c * exp(-r * (step - beta + 1))``.
-    """
+    return let(F.transform(of, lambda copy: F.xxhash64(copy, unit)), drawn)
 
-    def drawn(t: Column) -> Column:
-        term, weight = t["term"], t["weight"]
-        r, ln_c = gamma(F.xxhash64(term, F.lit(1))), F.log(gamma(F.xxhash64(term, F.lit(2))))
-        beta = term.bitwiseAND(F.lit(0xFFFFFFFF)) / F.lit(float(1 << 32))
-        seldom = let(r, lambda r: let(F.floor(F.log(weight) / r + beta), lambda step: offer(term, ln_c - r * (step - beta + 1), step)))
-        # A weight of 1 is always at step 0.
-        return F.when(weight == 1, offer(term, ln_c - r * (F.lit(1.0) - beta), F.lit(0))).otherwise(seldom)
 
-    return F.transform(terms, drawn)
+def first_events(of: Column, mean: int) -> Column:
+    """The first event of each sample, in the time in which a sample gets ``mean`` events."""
+    units = F.lit(float(mean * SAMPLES)) / F.size(of)
+    end = (units * F.lit(float(1 << PLACE_BITS))).cast("bigint")
+    time = lambda x: x.bitwiseAND(F.lit((1 << UNIT_BITS + PLACE_BITS) - 1))
+    sample = lambda x: F.shiftright(x, UNIT_BITS + PLACE_BITS)
+    early = lambda unit: let(end, lambda end: F.filter(events(of, unit), lambda x: time(x) < end))
+    all_ = F.flatten(F.transform(F.sequence(F.lit(0), F.ceil(units).cast("int") - 1), early))
+    return let(F.sort_array(all_), lambda s: F.filter(s, lambda x, i: ~sample(x).eqNullSafe(sample(F.get(s, i - 1)))))
 
 
 def signature(text: Column) -> Column:
-    """The least sample of each bin as bin and name, ``array<int>``; empty for a text without words."""
-    bin_ = lambda x: F.shiftrightunsigned(x, VALUE_BITS + NAME_BITS)
-    least = let(F.sort_array(samples(weighted_terms(text))), lambda s: F.filter(s, lambda x, i: ~bin_(x).eqNullSafe(bin_(F.get(s, i - 1)))))
-    return F.transform(least, lambda x: (F.shiftleft(bin_(x), NAME_BITS) + x.bitwiseAND(F.lit((1 << NAME_BITS) - 1))).cast("int"))
+    """Number and name of each sample, ``array<int>``; empty for a text without words."""
+    enough = lambda of: let(first_events(of, FEW), lambda s: F.when(F.size(s) == SAMPLES, s).otherwise(first_events(of, MANY)))
+    first = let(let(weighted_terms(text), copies), lambda of: F.when(F.size(of) > 0, enough(of)).otherwise(F.array().cast("array<bigint>")))
+    return F.transform(first, lambda x: (F.shiftleft(F.shiftright(x, UNIT_BITS + PLACE_BITS), NAME_BITS) + x.bitwiseAND(F.lit((1 << NAME_BITS) - 1))).cast("int"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of bins in which two signatures agree; 1 for two empty ones."""
-    bins = lambda s: F.transform(s, lambda x: F.shiftright(x, NAME_BITS))
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(bins(a), bins(b)))), F.lit(1.0))
+    """The share of samples in which two signatures agree; 1 for two empty ones."""
+    return F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), F.greatest(F.size(a), F.size(b))), F.lit(1.0))
 
 
 def text_form(sig: Column) -> Column:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pyrocell.llm import byte_bpe, fingerprints, html_text, quality_rules, sharding, source_mix, url_filter
 
@@ -60,6 +61,23 @@ def test_fingerprints(documents, texts):
     assert by_id[1].fingerprint == by_id[2].fingerprint and by_id[2].near_next == 1
 
 
+def test_fingerprints_weigh_frequent_pairs(spark):
+    # Made-up texts: one pair of words stands 999 times, 200 other words follow.
+    def text(word: str, ending: str) -> str:
+        return " ".join([word] * 1000 + [f"{ending}{i}" for i in range(200)])
+
+    cases = [(text("a", f"x{i}_"), text(other, f"{end}{i}_")) for i in range(20) for other, end in (("a", "y"), ("b", "x"))]
+    pairs = spark.createDataFrame(cases, "a string, b string")
+    rows = pairs.select("a", "b", fingerprints.likeness(*(fingerprints.signature(F.col(c)) for c in "ab")).alias("found")).collect()
+    for same_word in (True, False):
+        some = [r for r in rows if (r.b[0] == "a") == same_word]
+        a, b = word_pairs(some[0].a), word_pairs(some[0].b)
+        expected = sum((a & b).values()) / sum((a | b).values())
+        assert expected == pytest.approx(0.71 if same_word else 0.09, abs=0.01)
+        assert all(r.found == pytest.approx(expected, abs=0.25) for r in some)
+        assert sum(r.found for r in some) / len(some) == pytest.approx(expected, abs=0.06)
+
+
 def test_quality_counts(documents):
     words = ["a", "b", "c", "d", "a", "b", "c", "e"]
     assert quality_rules.text_stats(" ".join(words) + " #\n x \nx\n")[:5] == (11, 11, 1, 0, 6)
