@@ -9,17 +9,20 @@ round puts one more byte in front of every stretch, which gives the next order a
 prefixes from the last.  A string repeats if it shares ``LENGTH`` bytes with a neighbour.
 
 Stretches reach a task through Spark's shuffle files, and are sorted in blocks of bounded size.
+Where an anchor has too many different surroundings for that, its stretches are first told apart by
+longer context (see ``told_apart``).
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -31,9 +34,12 @@ LENGTH = 400
 #: Bytes of an anchor, a power of 2.
 ANCHOR = 64
 
-#: Stretches that are sorted at a time, where their anchors allow.
+#: Stretches that are sorted at a time.
 BLOCK = 20_000
 
+#: Different stretches that are compared as one group; larger groups are divided.
+GROUP = 1000
+
 STRETCH = "doc_id long, text_hash long, low long, high long, at long, anchor long, whole long"
 
 
@@ -115,9 +121,10 @@ def repeated_starts(parts: list[bytes], before: list[int]) -> np.ndarray:
 
 
 def repeated_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``whole``, ``start`` and ``end`` of the strings that repeat, from rows sorted by anchor."""
+    """``whole``, ``start`` and ``end`` of the strings that repeat, from rows sorted by group."""
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("whole")  # one that is in several groups must not meet itself
         repeated, out = repeated_starts(rows.part.tolist(), rows.before.tolist()), []
         left = int(rows.before.max())
         for i, (whole, before) in enumerate(zip(rows.whole.tolist(), rows.before.tolist(), strict=True)):
@@ -129,9 +136,9 @@ def repeated_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
         if len(waiting) >= BLOCK:
-            last = waiting.anchor.iloc[-1]  # its rows may go on in the next batch
-            ready = waiting[waiting.anchor != last]
-            waiting = waiting[waiting.anchor == last]
+            last = waiting.group.iloc[-1]  # its rows may go on in the next batch
+            ready = waiting[waiting.group != last]
+            waiting = waiting[waiting.group == last]
             if len(ready):
                 yield found(ready)
     if waiting is not None and len(waiting):
@@ -159,18 +166,67 @@ def without_spans(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def halves(groups: DataFrame) -> DataFrame:
+    """The stretches of each group, dealt anew for either half of the places ``low`` to ``high`` that
+    the anchor can have in a string.
+
+    All strings of a half hold the same bytes around the anchor, which name the new ``group``.
+    ``first`` to ``last`` are the places in the half that the stretch has strings for, and ``same``
+    is a hash of all these strings.
+    """
+    middle = F.expr("int((low + high) div 2)")
+    half = F.explode(F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high")))
+    least = F.col("before") + LENGTH - F.length("part")
+    rows = groups.select("whole", "before", "part", half.alias("half")).select("whole", "before", "part", "half.*").where((F.col("low") <= F.col("before")) & (F.col("high") >= least))
+    rows = rows.withColumns({"first": F.least("high", "before"), "last": F.greatest("low", least)})
+
+    def around(a: str, b: str) -> Column:
+        """A hash of the bytes from ``a`` before the anchor to the end of the string with ``b`` before it."""
+        text = F.substring("part", (F.col("before") - F.col(a) + 1).cast("int"), (F.col(a) + LENGTH - F.col(b)).cast("int"))
+        return F.xxhash64(a, b, text)
+
+    return rows.withColumns({"group": around("low", "high"), "same": around("first", "last")})
+
+
+def told_apart(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of at most ``GROUP`` stretches in which all strings that repeat in ``parts`` meet, and
+    ``whole``, ``start`` and ``end`` of strings already found to repeat.
+
+    Equal strings have the anchor at the same place, so they stay together however often the places
+    are halved.  Stretches with the same strings in a half repeat there; one goes on for all.  With
+    a single place left that holds for every group, so the halving ends.
+    """
+    groups = parts.select("whole", "before", "part", F.lit(0).alias("low"), F.lit(LENGTH - ANCHOR).alias("high"))
+    small, alike = [], []
+    while not small or not groups.isEmpty():
+        rows = halves(groups)
+        kinds = rows.groupBy("group", "same").agg(F.count("*").alias("n"), F.min("whole").alias("kept"))
+        sizes = kinds.groupBy("group").agg(F.count("*").alias("kinds"))
+        rows = stored(rows.join(kinds, ["group", "same"]).join(sizes, "group").where("n > 1 or kinds > 1"), "stretch-groups")
+        alike.append(rows.where("n > 1").select("whole", (F.col("before") - F.col("first")).alias("start"), (F.col("before") - F.col("last")).alias("end")))
+        rows = rows.where("whole = kept and kinds > 1")
+        small.append(rows.where(F.col("kinds") <= GROUP).select("group", "whole", "before", "part"))
+        groups = rows.where(F.col("kinds") > GROUP)
+    return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, alike)
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``starts``: ranges in which strings start that stand elsewhere too."""
     found = stored(docs.mapInPandas(all_stretches, STRETCH), "stretches")
     place = F.struct("doc_id", "text_hash", "low", "high", "at")
     wholes = stored(found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(place).alias("place")), "distinct-stretches")
     anchors = wholes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
-    open_ = wholes.join(anchors.select("anchor"), "anchor").select("anchor", "whole", "place.*")
+    anchors = stored(anchors, "open-anchors")
+    open_ = wholes.join(anchors.select("anchor", "kinds"), "anchor").select("anchor", "kinds", "whole", "place.*")
     text = docs.select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "text")
     parts = open_.join(text, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")))
-    parts = parts.select("anchor", "whole", (F.col("at") - F.col("low")).alias("before"), bytes_between("text", "low", F.col("high") + LENGTH).alias("part"))
-    parts = parts.repartition("anchor").sortWithinPartitions("anchor", "whole")
-    partly = parts.mapInPandas(repeated_parts, "whole long, start long, end long").distinct()
+    parts = parts.select(F.col("anchor").alias("group"), "kinds", "whole", (F.col("at") - F.col("low")).alias("before"), bytes_between("text", "low", F.col("high") + LENGTH).alias("part"))
+    small, alike = parts.where(F.col("kinds") <= GROUP).drop("kinds"), None
+    if not anchors.where(F.col("kinds") > GROUP).isEmpty():
+        more, alike = told_apart(parts.where(F.col("kinds") > GROUP))
+        small = small.unionByName(more)
+    partly = small.repartition("group").sortWithinPartitions("group", "whole").mapInPandas(repeated_parts, "whole long, start long, end long")
+    partly = (partly if alike is None else partly.unionByName(alike)).distinct()
     all_of = wholes.where("n > 1").select("whole", F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
     marks = stored(partly.join(all_of.select("whole"), "whole", "left_anti").unionByName(all_of), "repeated-stretches")
     ranges = found.join(marks, "whole").select("doc_id", "text_hash", F.struct(

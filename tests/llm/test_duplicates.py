@@ -52,7 +52,7 @@ def test_one_document_of_each_group_stays(documents, texts):
     assert ids[1] == 1 and not ids[2] and not ids[3] and ids[4] == 1 and ids[5] == ids[6] == ids[7] == 1 and ids[10] == 1 and not ids[11]
 
 
-def test_spans_equal_brute_force(documents, texts):
+def without_repeats(texts):
     raw = [(i, (t or "").encode()) for i, t in texts]
     size = repeated_spans.LENGTH
     counts = Counter(r[p : p + size] for _, r in raw for p in range(len(r) - size + 1))
@@ -65,10 +65,29 @@ def test_spans_equal_brute_force(documents, texts):
         runs = sum(p - 1 not in gone for p in gone)
         kept = bytes(b for p, b in enumerate(r) if p not in gone)
         expected.append((i, len(r), len(gone), runs, hashlib.sha256(kept).hexdigest()))
+    return expected
+
+
+def test_spans_equal_brute_force(documents, texts):
+    expected = without_repeats(texts)
     assert sum(e[2] for e in expected) > 2000
     assert in_order(repeated_spans.drop_repeated_spans(documents).collect()) == in_order(expected)
 
 
+def test_a_passage_in_many_surroundings_is_sorted_in_small_groups(spark, monkeypatch):
+    # Made-up texts around common passages, some just too short to repeat and some long enough.
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passages = [letters(n) for n in (150, 399, 405, 520)]
+    texts = [(i, letters(350) + passages[i % 4] + letters(350)) for i in range(80)]
+    groups, sort = [], repeated_spans.told_apart
+    monkeypatch.setattr(repeated_spans, "GROUP", 6)
+    monkeypatch.setattr(repeated_spans, "told_apart", lambda parts: groups.append(sort(parts)) or groups[-1])
+    found = repeated_spans.drop_repeated_spans(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert in_order(found.collect()) == in_order(without_repeats(texts))
+    assert all(r["count"] <= 6 for small, _ in groups for r in small.groupBy("group").count().collect()) and groups
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
