@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, quality_rules, repeated_spans, sharding, source_mix, url_filter
+from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, quality_rules, repeated_spans, sharding, source_mix, token_alignment, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 SITE_RULES = [
     url_filter.Rule("com", "/", "allow"),
@@ -79,3 +80,10 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without its long repeated passages."""
     return repeated_spans.drop_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def align_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document; ``tokenizers`` defaults to ``TOKENIZER_DIR``."""
+    root = tokenizers or os.environ["TOKENIZER_DIR"]
+    byte_level, pieces = (token_alignment.read_whole(spark, os.path.join(root, name)) for name in ALIGNED)
+    return token_alignment.alignment_digests(read_table(spark, folder, "documents"), byte_level.decode(), pieces)
