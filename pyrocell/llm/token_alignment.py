@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -34,7 +36,7 @@ from pyspark.sql.types import LongType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pyrocell.llm.staging import stored
+from pyrocell.llm.staging import small_batches, stored
 
 #: A single blank between other characters: both tokenizers start a token there.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)").split
@@ -42,7 +44,7 @@ BLANK_MARK = "▁"
 #: Links that documents counted together hold at least.
 BLOCK_LINKS = 1_000_000
 #: Characters of words whose tokens are remembered; beyond that the memory starts afresh.
-REMEMBERED = 20_000_000
+REMEMBERED = 3_000_000
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -57,17 +59,20 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
     The last offsets must be equal.
     """
-    cuts, open_stretches = [(len(a), len(b))], [(0, len(a), 0, len(b))]
+    cuts, open_stretches = [(len(a), len(b))], [(0, len(a), 0, len(b))] if len(a) > 1 and len(b) > 1 else []
     while open_stretches:
         a_from, a_to, b_from, b_to = open_stretches.pop()
         middle = (a_from + a_to) // 2 - 1
-        for away in range(a_to - a_from if b_to - b_from > 1 else 0):
+        for away in range(a_to - a_from):
             i = middle + (away + 1) // 2 * (1 if away % 2 else -1)
             if a_from <= i < a_to - 1:
                 j = bisect_left(b, a[i], b_from, b_to)
                 if b[j] == a[i]:
                     cuts.append((i + 1, j + 1))
-                    open_stretches += [(a_from, i + 1, b_from, j + 1), (i + 1, a_to, j + 1, b_to)]
+                    if i > a_from and j > b_from:
+                        open_stretches.append((a_from, i + 1, b_from, j + 1))
+                    if i + 2 < a_to and j + 2 < b_to:
+                        open_stretches.append((i + 1, a_to, j + 1, b_to))
                     break
     return sorted(cuts)
 
@@ -104,17 +109,17 @@ class Aligner:
         a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
             return None
-        a_ends, b_ends = (np.cumsum([len(p) for p in parts]).tolist() for parts in (a_parts, b_parts))
-        groups, links, i, j = [], [], 0, 0
+        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
+        groups, i, j = [], 0, 0
         for i_next, j_next in shared_cuts(a_ends, b_ends):
             groups.append(",".join(map(str, a_ids[i:i_next])) + "|" + ",".join(map(str, b_ids[j:j_next])))
-            links += [a_ids[i + x] << 32 | b_ids[j + y] for x, y in overlaps(a_ends[i:i_next], b_ends[j:j_next])]
             i, j = i_next, j_next
-        return ";".join(groups), np.array(links, np.int64).tobytes(), np.array([len(a_ids), len(b_ids), len(groups)])
+        links = array("q", [a_ids[i] << 32 | b_ids[j] for i, j in overlaps(a_ends, b_ends)])
+        return ";".join(groups), links.tobytes(), array("q", [len(a_ids), len(b_ids), len(groups)]).tobytes()
 
     def learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.known]
-        encoded = self.a.encode_batch([" " + w for w in new], add_special_tokens=False)
+        encoded = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
         for word, a, b in zip(new, encoded, self.b.encode(new, num_threads=1), strict=True):
             self.known[word] = self._align(word, a.ids, b)
             self.held += len(word)
@@ -132,7 +137,7 @@ class Aligner:
                     yield 0, 0, 0, "", np.empty(0, np.int64)
                 else:
                     groups, links, sizes = zip(*parts)
-                    yield *np.sum(sizes, axis=0).tolist(), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+                    yield *np.frombuffer(b"".join(sizes), np.int64).reshape(-1, 3).sum(axis=0).tolist(), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -153,6 +158,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: bytes, text: str =
     different pairs of linked ids as A id << 32 | B id, ``times`` how often each occurs.
     ``block`` numbers documents that follow each other and hold about a million links.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((byte_level, pieces))
 
     @pandas_udf("n_a long, n_b long, n_groups long, groups string, links array<long>, times array<int>, block long")
