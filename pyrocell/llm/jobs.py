@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, quality_rules, repeated_spans, sharding, source_mix, token_alignment, url_filter
+from pyrocell.llm import byte_bpe, fingerprints, html_text, jaccard_join, line_dedup, nearest, quality_rules, repeated_spans, sharding, source_mix, token_alignment, url_filter
 from pyrocell.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -87,3 +87,8 @@ def align_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None
     root = tokenizers or os.environ["TOKENIZER_DIR"]
     byte_level, pieces = (token_alignment.read_whole(spark, os.path.join(root, name)) for name in ALIGNED)
     return token_alignment.alignment_digests(read_table(spark, folder, "documents"), byte_level.decode(), pieces)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
