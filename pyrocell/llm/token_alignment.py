@@ -43,7 +43,7 @@ WORD_GAP = re.compile(r"(?<=\S) (?=\S)").split
 BLANK_MARK = "▁"
 #: Links that documents counted together hold at least.
 BLOCK_LINKS = 1_000_000
-#: Characters of words whose tokens are remembered; beyond that the memory starts afresh.
+#: Characters of words whose tokens are remembered; beyond that only words of the latest so many stay.
 REMEMBERED = 3_000_000
 
 
@@ -64,7 +64,7 @@ def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         a_from, a_to, b_from, b_to = open_stretches.pop()
         middle = (a_from + a_to) // 2 - 1
         for away in range(a_to - a_from):
-            i = middle + (away + 1) // 2 * (1 if away % 2 else -1)
+            i = middle + ((away + 1) // 2 if away % 2 else -away // 2)
             if a_from <= i < a_to - 1:
                 j = bisect_left(b, a[i], b_from, b_to)
                 if b[j] == a[i]:
@@ -102,6 +102,7 @@ class Aligner:
             for i, piece in ((i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
         ]
         self.known: dict[str, tuple | None] = {}
+        self.before: dict[str, tuple | None] = {}
         self.held = 0
 
     def _align(self, word: str, a_ids: list[int], b_ids: list[int]) -> tuple | None:
@@ -112,13 +113,23 @@ class Aligner:
         a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
         groups, i, j = [], 0, 0
         for i_next, j_next in shared_cuts(a_ends, b_ends):
-            groups.append(",".join(map(str, a_ids[i:i_next])) + "|" + ",".join(map(str, b_ids[j:j_next])))
+            if i_next == i + 1 and j_next == j + 1:
+                groups.append(f"{a_ids[i]}|{b_ids[j]}")
+            else:
+                groups.append(",".join(map(str, a_ids[i:i_next])) + "|" + ",".join(map(str, b_ids[j:j_next])))
             i, j = i_next, j_next
         links = array("q", [a_ids[i] << 32 | b_ids[j] for i, j in overlaps(a_ends, b_ends)])
         return ";".join(groups), links.tobytes(), array("q", [len(a_ids), len(b_ids), len(groups)]).tobytes()
 
     def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.known]
+        """Align words that are new; those met shortly before are taken over, so common words are never forgotten."""
+        new = []
+        for word in words.difference(self.known):
+            if word in self.before:
+                self.known[word] = self.before[word]
+                self.held += len(word)
+            else:
+                new.append(word)
         encoded = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
         for word, a, b in zip(new, encoded, self.b.encode(new, num_threads=1), strict=True):
             self.known[word] = self._align(word, a.ids, b)
@@ -127,7 +138,7 @@ class Aligner:
     def align(self, texts: list[str | None]) -> Iterator[tuple]:
         """For each text: its numbers of A tokens, B tokens and groups, the groups as text, and all links as A id << 32 | B id."""
         if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
+            self.before, self.known, self.held = self.known, {}, 0
         for start in range(0, len(texts), 200):
             split = [WORD_GAP(t) if t else [] for t in texts[start : start + 200]]
             self.learn(set().union(*split))
