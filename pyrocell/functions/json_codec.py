@@ -11,8 +11,6 @@ from pyrocell.schemas import WEATHER_BODY
 # case, with optional sign and outer white space.
 NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan))\s*$"
 
-CORRUPT = "_corrupt_record"
-
 
 def _json_value(c: Column, dtype: T.DataType) -> Column:
     """One JSON value as text: numbers bare (NaN and infinities as bare tokens), text escaped,
@@ -47,18 +45,24 @@ def json_object(df: DataFrame, fields: list[tuple[str, str]]) -> Column:
 
 def lenient_double(as_double: Column, as_text: Column) -> Column:
     """A numeric message field: a JSON number (bare NaN included) or text holding a number."""
-    return F.coalesce(as_double, F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast("double")))
+    # The parser also takes bare infinities, which are no numbers in a message.
+    finite = F.when(F.abs(as_double) != float("inf"), as_double)
+    return F.coalesce(finite, F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast("double")))
 
 
 def _parsed(data: Column, fields: list[str], numeric: list[str]) -> tuple[Column, Column, Column]:
+    """The payload's fields as text and as doubles, and whether it is UTF-8 text holding one JSON object.
+
+    The parser stops after one value.  So the payload is also read as the first of two elements,
+    before its own checksum: text after the object would add elements or break the array.
+    """
     text = data.cast("string")
-    # The parser stops after one value, so the payload is set inside an object whose end must follow it.
-    framed = F.concat(F.lit('{"payload": '), text, F.lit(', "end": 1}'))
-    as_text = F.from_json(framed, T.StructType([
-        T.StructField("payload", T.StructType([T.StructField(f, T.StringType()) for f in fields])),
-        T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())]), {"allowSingleQuotes": "false"})
+    mark = F.xxhash64(text).cast("string")
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]')), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
+    one = (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == mark) & text.rlike(r"^\s*\{")
+    as_text = F.from_json(text, T.StructType([T.StructField(f, T.StringType()) for f in fields]), {"allowSingleQuotes": "false"})
     as_double = F.from_json(text, T.StructType([T.StructField(f, T.DoubleType()) for f in numeric]))
-    return as_text, as_double, F.is_valid_utf8(data)
+    return as_text, as_double, F.is_valid_utf8(data) & F.coalesce(one, F.lit(False))
 
 
 def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Column:
@@ -67,8 +71,8 @@ def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Colum
     Numeric fields become doubles; the others stay text.  ``reject_reason`` is null for a good
     message, ``invalid_json`` when the bytes are not UTF-8 text holding one JSON object, and
     ``bad_number`` when a numeric field holds text that is not a number.  Null or absent fields
-    are null.  Two parses are needed: a text parse keeps quoted numbers, a double parse keeps
-    bare NaN.  Over a DataFrame prefer ``decode_messages``, which parses each payload once.
+    are null.  Three parses are needed: one tells whether all of the text is one object, a text
+    parse keeps quoted numbers, a double parse keeps bare NaN.  Over a DataFrame prefer ``decode_messages``, which parses each payload once.
     """
     return _decoded_struct(*_parsed(data, fields, numeric), fields, numeric)
 
@@ -76,26 +80,24 @@ def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Colum
 def decode_messages(df: DataFrame, data: str, fields: list[str], numeric: list[str], out: str = "m") -> DataFrame:
     """``df`` with column ``out`` holding ``decode_message`` of ``data``, each payload parsed once.
 
-    The two parses are produced by a one-row generator, whose outputs are computed once per row
+    The parses are produced by a one-row generator, whose outputs are computed once per row
     and cannot be inlined into later filters or projections that read several fields.
     """
-    as_text, as_double, utf8 = _parsed(F.col(data), fields, numeric)
+    as_text, as_double, whole = _parsed(F.col(data), fields, numeric)
     parsed = df.select("*", F.inline(F.array(F.struct(
-        as_text.alias("_as_text"), as_double.alias("_as_double"), utf8.alias("_utf8")))))
-    struct = _decoded_struct(F.col("_as_text"), F.col("_as_double"), F.col("_utf8"), fields, numeric)
-    return parsed.withColumn(out, struct).drop("_as_text", "_as_double", "_utf8")
+        as_text.alias("_as_text"), as_double.alias("_as_double"), whole.alias("_whole")))))
+    struct = _decoded_struct(F.col("_as_text"), F.col("_as_double"), F.col("_whole"), fields, numeric)
+    return parsed.withColumn(out, struct).drop("_as_text", "_as_double", "_whole")
 
 
-def _decoded_struct(as_text: Column, as_double: Column, utf8: Column, fields: list[str], numeric: list[str]) -> Column:
-    whole = as_text["end"].eqNullSafe(F.lit(1)) & as_text[CORRUPT].isNull()
-    as_text = as_text["payload"]
+def _decoded_struct(as_text: Column, as_double: Column, whole: Column, fields: list[str], numeric: list[str]) -> Column:
     values = {}
     for f in fields:
         if f in numeric:
             values[f] = lenient_double(as_double[f], as_text[f])
         else:
             values[f] = as_text[f]
-    invalid = (~utf8) | as_text.isNull() | ~F.coalesce(whole, F.lit(False))
+    invalid = ~whole | as_text.isNull()
     bad = F.lit(False)
     for f in numeric:
         bad = bad | (as_text[f].isNotNull() & values[f].isNull())

@@ -41,7 +41,7 @@ def shortest_decimal_text(c) -> Column:
     shorter = None
     for needed, p in tries:
         attempt = F.format_string(f"%.{p - 1}e", c)
-        reads_back = needed & (attempt.cast("double") == c)
+        reads_back = needed & (attempt.try_cast("double") == c)
         shorter = F.when(reads_back, attempt) if shorter is None else shorter.when(reads_back, attempt)
     return (F.when(shorter.isNotNull(), _from_scientific(shorter))
             .when(java.contains("E"), _from_scientific(java))

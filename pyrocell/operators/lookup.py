@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from pyrocell.functions.grid import is_missing
 from pyrocell.functions.json_codec import with_weather_measures
+from pyrocell.functions.urls import build_request_url
 from pyrocell.operators.dedup import greatest_row_per_key
 
 
@@ -58,12 +59,40 @@ def lookup_with(df: DataFrame, fetch: Callable[[str], tuple[int, str | None]], u
                     if on_error == "fail":
                         raise
                     status, body = None, None
-                if status != 200:
-                    if on_error == "fail":
-                        raise RuntimeError(f"lookup failed with status {status}")
-                    body = None
+                if status != 200 and on_error == "fail":
+                    raise RuntimeError(f"lookup failed with status {status}")
+                body = body if status == 200 else None
                 statuses.append(status)
                 bodies.append(body)
             yield pdf.assign(status=pd.array(statuses, dtype="Int64"), body=bodies)
 
     return src.mapInPandas(call, out_schema)
+
+
+#: Answers points: rows with ``latitude`` and ``longitude`` in, the same rows with ``status`` and ``body`` out.
+LookupService = Callable[[DataFrame], DataFrame]
+
+
+def recorded_service(responses: DataFrame) -> LookupService:
+    """Answer from recorded responses: a successful one before all others, then the newest (ties: greatest id).
+
+    A null coordinate is a point like any other.  Points never answered get a null status and body.
+    """
+    values = F.struct((F.col("status") == 200).alias("ok"), "fetched_at", "response_id", "status", "body")
+    best = responses.groupBy(F.col("request_lat").alias("_lat"), F.col("request_lon").alias("_lon")).agg(F.max(values).alias("_answer"))
+
+    def answer(points: DataFrame) -> DataFrame:
+        same = points["latitude"].eqNullSafe(best["_lat"]) & points["longitude"].eqNullSafe(best["_lon"])
+        return points.join(best, same, "left").select(*[points[c] for c in points.columns], "_answer.status", "_answer.body")
+
+    return answer
+
+
+def live_service(fetch: Callable[[str], tuple[int, str | None]], base_url: str, partitions: int | None = None) -> LookupService:
+    """Answer by calling ``fetch(url)`` on the executors; a call that fails leaves a null status or body."""
+
+    def answer(points: DataFrame) -> DataFrame:
+        asked = points.withColumn("_url", build_request_url(base_url, F.col("latitude"), F.col("longitude")))
+        return lookup_with(asked, fetch, "_url", partitions, on_error="null").drop("_url")
+
+    return answer

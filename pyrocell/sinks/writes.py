@@ -42,9 +42,11 @@ def write_snapshot(df: DataFrame, root: str, label: str) -> str:
     return path
 
 
-def write_snapshots(df: DataFrame, root: str, label_col: str = "snapshot") -> list[str]:
+def write_snapshots(df: DataFrame, root: str, label_col: str = "snapshot", expected: list[str] | None = None) -> list[str]:
     """Write every label of ``df`` as its own snapshot folder in one distributed job.
 
+    Each of the ``expected`` labels gets a folder: without rows, an empty snapshot with the full schema.
+
     Rows are written once, partitioned by a copy of the label, into a private staging folder;
     each label folder is then moved under ``root`` and given its own completion marker.  If any
     label already exists nothing is written.  Returns the labels written, in order.
@@ -54,15 +56,17 @@ def write_snapshots(df: DataFrame, root: str, label_col: str = "snapshot") -> li
     fs, root_path = _fs(spark, root)
     jvm = spark.sparkContext._jvm
     labels_present = [r[0] for r in df.select(label_col).distinct().collect()]
-    clash = sorted(set(labels_present) & existing)
+    empty = sorted(set(expected or []) - set(labels_present))
+    clash = sorted((set(labels_present) | set(empty)) & existing)
     if clash:
         raise SnapshotExistsError(f"snapshots already exist under {root}: {clash[:5]}")
-    for label in labels_present:
+    for label in labels_present + empty:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{label}")):
             raise SnapshotExistsError(f"snapshot {label} already exists under {root}")
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     part = "_label"
-    df.withColumn(part, F.col(label_col)).write.partitionBy(part).parquet(staging)
+    # Gathers the rows of a label in few files; a label with very many rows is spread over several tasks.
+    df.withColumn(part, F.col(label_col)).hint("rebalance", part).write.partitionBy(part).parquet(staging)
     fs.mkdirs(root_path)
     written = []
     for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
@@ -76,6 +80,9 @@ def write_snapshots(df: DataFrame, root: str, label_col: str = "snapshot") -> li
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{label}/{SUCCESS_MARKER}")).close()
         written.append(label)
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    for label in empty:
+        written.append(label)
+        write_snapshot(spark.createDataFrame([], df.schema), root, label)
     return sorted(written)
 
 
@@ -132,7 +139,7 @@ def complete_parts(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return sorted(seen.items())
 
 
-def replace_table_as(df: DataFrame, root: str, version: str) -> str:
+def replace_table_as(df: DataFrame, root: str, version: str, partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the version named ``version`` (names must sort in publication order).
 
     A complete version of that name is refused.  An attempt that died part-way left a folder
@@ -145,7 +152,7 @@ def replace_table_as(df: DataFrame, root: str, version: str) -> str:
     path = f"{root.rstrip('/')}/{version}"
     if path_exists(spark, path):
         path = f"{path}~{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
     return path
 
 

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pyrocell.functions.dates import parse_iso_timestamp
+from pyrocell.functions.json_codec import decode_messages
 from pyrocell.functions.grid import grid_cell, is_missing
 from pyrocell.operators.cleaning import CELL, clean_weather
 from pyrocell.operators.dedup import greatest_row_per_key
@@ -84,7 +85,8 @@ def late_messages(spark: SparkSession, source: str, messages: str, table: str, c
     fires, weather = (topic_stream(spark, source, glob).withColumn("topic", F.lit(topic)) for topic, (glob, _, _) in TOPICS.items())
 
     def count(new: DataFrame, name: str) -> None:
-        event = parse_iso_timestamp(F.from_json(F.col("data").cast("string"), "ingestion_time string")["ingestion_time"])
+        new = decode_messages(new, "data", ["ingestion_time"], [])
+        event = F.when(F.col("m.reject_reason").isNull(), parse_iso_timestamp(F.col("m.ingestion_time")))
         lag_us = F.unix_micros("publish_time") - F.unix_micros("event_time")
         counts = (new.withColumn("event_time", event).withColumn("lag_us", lag_us)
                   .groupBy("topic", F.date_trunc("hour", "publish_time").alias("publish_hour"))

@@ -181,6 +181,7 @@ def test_message_holds_one_json_object(spark):
     # Made-up payloads: what follows or replaces the one object spoils the message.
     cases = {
         '{"frp": 1}': None, ' {"frp": "2.5"} ': None, '{"frp": NaN}': None, '{"frp": "nan"}': None, "{}": None,
+        '{"frp":1}, "x": {"a":2}': "invalid_json", '{"frp":1},{"frp":2}': "invalid_json", '{"frp": Infinity}': "bad_number", '{"frp": -Infinity}': "bad_number",
         '{"frp": 1} x': "invalid_json", '{"frp":1}{"frp":2}': "invalid_json", "{'frp': 1}": "invalid_json", "null": "invalid_json", "": "invalid_json",
         '{"frp": "inf"}': "bad_number", '{"frp": "high"}': "bad_number",
     }
