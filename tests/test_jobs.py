@@ -116,3 +116,20 @@ def test_history_appends_once_per_fetch(spark):
     append_fetches(fires.where("snapshot = '20240701_030000'"), root)
     history = read_history(spark, root, schema)
     assert history.count() == 10 and history.columns[0] == "snapshot"
+
+
+def test_size_of_fires_with_unseen_state_and_cause(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from pyrocell.plans.models import fire_size_regression
+    from pyrocell.session import fresh_dir
+
+    archive = spark.read.parquet(f"{sf0001}/fire_archive.parquet")
+    valid = "FIRE_SIZE > 0 AND NOT isnan(FIRE_SIZE) AND FIRE_YEAR IS NOT NULL AND DISCOVERY_DATE IS NOT NULL AND LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180"
+    unseen = archive.where(valid).limit(1).withColumns({
+        "FOD_ID": F.lit(10_000_000_000), "STATE": F.lit("ZZ"), "STAT_CAUSE_DESCR": F.lit("A Cause Made Up")})
+    folder = fresh_dir(spark, "t_archive")
+    archive.unionByName(unseen).write.parquet(f"{folder}/fire_archive.parquet")
+    rows = fire_size_regression(spark, folder).collect()
+    assert len({r.FOD_ID for r in rows}) == len(rows) and all(r.predicted_acres > -1 for r in rows)
+    assert 10_000_000_000 in {r.FOD_ID for r in rows}
