@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyrocell.functions.grid import valid_point
 from pyrocell.operators.identity import CURRENT_VALUES, IDENTITY, MERGED_COLUMNS
 from pyrocell.sinks.writes import replace_table_as
-from pyrocell.sources.snapshots import _fs, list_snapshots
+from pyrocell.sources.snapshots import list_snapshots, subfolders
 
 SCHEMA = (
     "latitude double, longitude double, acq_date string, acq_time bigint, satellite string, bright_ti4 double, bright_ti5 double, frp double, "
@@ -34,10 +34,7 @@ def day_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """The folder that holds the current rows of each acquisition day."""
     folders = {}
     for _, version in list_snapshots(spark, root):
-        fs, path = _fs(spark, version)
-        for status in fs.listStatus(path):
-            if status.isDirectory():
-                folders[status.getPath().getName()] = status.getPath().toString()
+        folders.update(subfolders(spark, version))
     return folders
 
 

@@ -113,7 +113,7 @@ def replace_table(df: DataFrame, root: str) -> str:
     return path
 
 
-def write_once(df: DataFrame, root: str, name: str) -> bool:
+def write_once(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as the complete folder ``root/name`` unless a complete one exists already.
 
     For outputs keyed by a replayable id (a micro-batch): a replay finds the complete folder and
@@ -127,7 +127,7 @@ def write_once(df: DataFrame, root: str, name: str) -> bool:
     path = f"{root.rstrip('/')}/{name}"
     if path_exists(df.sparkSession, path):
         path = f"{path}~{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(path)
     return True
 
 

@@ -43,6 +43,12 @@ def list_snapshots(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return sorted(found)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """``(name, path)`` of every folder directly under ``path``."""
+    fs, p = _fs(spark, path)
+    return [(s.getPath().getName(), s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> tuple[str, str]:
     """The complete snapshot with the greatest label; ``FileNotFoundError`` when there is none."""
     snaps = list_snapshots(spark, root)
