@@ -22,8 +22,9 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pyrocell.llm.shingles import shingle_hashes
-from pyrocell.llm.staging import small_batches, stored
+from pyrocell.llm.staging import discard, small_batches, stored
 from pyrocell.operators.components import connected_components
+from pyrocell.session import fresh_dir
 
 #: Documents link at this percentage of common shingles.
 LINK_PERCENT = 80
@@ -110,15 +111,15 @@ def may_link(sketched: DataFrame) -> DataFrame:
     return small.select("node").unionByName(great.select("node")).distinct()
 
 
-def unlike(regions: DataFrame) -> DataFrame:
+def unlike(regions: DataFrame, within: str | None = None) -> DataFrame:
     """The regions in which two members could link; of those with the same members one is kept."""
-    regions = stored(regions, "near-overlapping")
+    regions = stored(regions, "near-overlapping", within)
     early = F.col("before") <= EARLY
     members = regions.groupBy("region").agg(
         F.count("*").alias("n"), F.max(early).alias("early"), F.bit_xor(F.xxhash64("node", early)).alias("x"), F.bit_xor(F.xxhash64(early, "node")).alias("y")
     )
     kept = members.where("n > 1 and early").groupBy("n", "x", "y").agg(F.min("region").alias("region"))
-    return stored(regions.join(kept.select("region"), "region"), "near-regions")
+    return stored(regions.join(kept.select("region"), "region"), "near-regions", within)
 
 
 def first_regions(sets: DataFrame) -> DataFrame:
@@ -164,6 +165,19 @@ def divided(near: DataFrame) -> DataFrame:
     return parts.select(F.xxhash64("region", F.coalesce("part", F.lit(0)), F.col("part").isNull()).alias("region"), "node", "before")
 
 
+def united(components: DataFrame, links: DataFrame, within: str) -> DataFrame:
+    """``components`` after new links ``a``, ``b``: only components that these connect are searched."""
+    side = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").where("of_a != of_b")
+    between = stored(between.select(F.col("of_a").alias("src"), F.col("of_b").alias("dst")).distinct(), "near-links", within)
+    if between.isEmpty():
+        return stored(components, "near-components", within)
+    ends = between.select(F.explode(F.array("src", "dst")).alias("node"))
+    joined = connected_components(ends, between).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    joined = components.join(joined, "component", "left").select("node", F.coalesce("least", "component").alias("component"))
+    return stored(joined, "near-components", within)
+
+
 def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all nodes in ``regions``, by joining these recursively.
 
@@ -176,16 +190,17 @@ def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
     pivots.  When none is left outside the greatest component, its early members are the pivots for
     the others, and the region stays whole.
     """
-    nodes = stored(regions.select("node").distinct(), "near-nodes")
-    components, links, pivots = nodes.withColumn("component", F.col("node")), None, PIVOTS
+    spark, pivots, earlier = regions.sparkSession, PIVOTS, None
+    components = stored(regions.select("node", F.col("node").alias("component")).distinct(), "near-nodes")
     while True:
+        step = fresh_dir(spark, "near-round")
         # A region whose members are all connected has no more to tell.
         labelled = regions.join(components, "node")
         sizes = labelled.groupBy("region", "component").agg(F.count("*").alias("connected"), F.min("before").alias("least"))
         greatest = F.max(F.struct("connected", "least", "component"))["component"].alias("greatest")
         opened = sizes.groupBy("region").agg(F.count("*").alias("parts"), greatest).where("parts > 1").select("region", "greatest")
         labelled = labelled.join(sizes.drop("least"), ["region", "component"]).join(opened, "region")
-        regions = stored(labelled.select("region", "node", "before", "connected", (F.col("component") == F.col("greatest")).alias("main")), "near-open-regions")
+        regions = stored(labelled.select("region", "node", "before", "connected", (F.col("component") == F.col("greatest")).alias("main")), "near-open-regions", step)
         if regions.isEmpty():
             return components
         early = F.col("before") <= EARLY
@@ -196,15 +211,15 @@ def linked_nodes(regions: DataFrame, sets: DataFrame) -> DataFrame:
         chosen = ranked.where(F.col("rank") <= pivots).select("region", F.col("node").alias("pivot"))
         placed = regions.join(chosen, "region").where("node != pivot and not (last and main)")
         placed = placed.select("region", "node", "before", "pivot", "last", F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-        known = stored(similarities(placed.select("a", "b").distinct(), sets), "near-distances")
-        found = known.where(100 * F.col("common") >= LINK_PERCENT * F.col("all")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        links = found if links is None else links.unionByName(found)
-        components = stored(connected_components(nodes, links), "near-components")
+        known = stored(similarities(placed.select("a", "b").distinct(), sets), "near-distances", step)
+        components = united(components, known.where(100 * F.col("common") >= LINK_PERCENT * F.col("all")), step)
         used = chosen.select("region", F.col("pivot").alias("node"))
         rest = placed.where("not last").join(used, ["region", "node"], "left_anti")
         inner = divided(rest.join(known, ["a", "b"]).withColumn("distance", 1 - F.col("common") / F.col("all")))
-        regions = unlike(inner.unionByName(regions.where("last").join(used, ["region", "node"], "left_anti").select(*inner.columns)))
-        pivots *= MORE_PIVOTS
+        regions = unlike(inner.unionByName(regions.where("last").join(used, ["region", "node"], "left_anti").select(*inner.columns)), step)
+        if earlier:
+            discard(spark, earlier)
+        earlier, pivots = step, pivots * MORE_PIVOTS
 
 
 def grouped(docs: DataFrame) -> DataFrame:

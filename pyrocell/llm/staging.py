@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from pyrocell.session import fresh_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared root and read it back.
+def stored(df: DataFrame, name: str, within: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root, or under ``within``, and read it back.
 
     Cuts the lineage: a lost executor costs only its running tasks, never the steps before.
     """
-    path = fresh_dir(df.sparkSession, name)
+    path = f"{within}/{name}" if within else fresh_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of ``stored`` tables that this run made and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand texts to Python in batches of ``rows``, from now on in this session.
 
