@@ -78,7 +78,7 @@ def find_runs(words: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def _collapse(texts: list[list[bytes]]) -> Iterator[tuple]:
     """For each text given as words: their number, its runs, and the text with every run cut to one period."""
-    sizes = np.array([len(words) for words in texts])
+    sizes = np.array([len(words) for words in texts], np.int64)
     ends = np.cumsum(sizes)
     flat = [word for words in texts for word in words]
     numbers = pd.factorize(np.array(flat, dtype=object))[0].astype(np.int64) if flat else np.empty(0, np.int64)

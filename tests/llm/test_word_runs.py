@@ -67,3 +67,9 @@ def test_strongest_run(spark):
     row = word_runs.run_digests(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert (row.n_runs, row.start, row.length, row.period, row.exponent_milli) == (0, None, None, None, None)
     assert row.runs_sha256 == row.collapsed_sha256
+
+
+def test_batch_that_ends_with_a_very_long_text(spark):
+    n = word_runs.TOGETHER
+    row = word_runs.run_digests(spark.createDataFrame([(1, "go " * n)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_runs, row.start, row.length, row.period) == (n, 1, 0, n, 1)
