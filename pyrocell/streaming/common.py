@@ -14,13 +14,15 @@ from pyrocell.sources.snapshots import list_snapshots
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
                 max_files: int | None = None) -> DataFrame:
-    """Parquet files arriving under ``path`` (only names matching ``glob``) as a stream."""
+    """Parquet files arriving under ``path`` as a stream.
+
+    ``glob`` narrows it to the entries of that name; one may be a file, or a folder whose files all count.
+    """
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(path)
+    # In braces a plain name is a pattern too; a path without one has to be a folder.
+    return reader.parquet(f"{path.rstrip('/')}/{{{glob}}}" if glob else path)
 
 
 def topic_stream(spark: SparkSession, path: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:

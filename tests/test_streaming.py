@@ -52,6 +52,20 @@ def test_ingest_restart_adds_each_message_once(spark):
     assert sum(counts()) == 260
 
 
+def test_tables_stored_as_folders_of_files(spark):
+    # Weather messages made up for the test: three readings of one cell and one of another.
+    root = fresh_dir(spark, "t_folders")
+    rows = []
+    for i, (lat, minute, temperature) in enumerate([(10.001, 1, 20.5), (10.002, 3, 21.5), (10.003, 2, 22.5), (11.0, 1, 23.5)]):
+        body = {"latitude": lat, "longitude": 20.0, "temperature": temperature, "ingestion_time": f"2024-07-01T00:0{minute}:00.000000+00:00"}
+        rows.append((str(i), datetime(2024, 7, 1, 1, minute), bytearray(json.dumps(body).encode())))
+    spark.createDataFrame(rows, TOPIC_MESSAGES).repartition(3).write.parquet(f"{root}/weather_messages.parquet")
+    _messages(spark, 1, 20).repartition(3).write.parquet(f"{root}/fire_messages.parquet")
+    newest = analytics.stream_latest_weather_per_cell(spark, root)
+    assert sorted((r.lat_round, r.message_id, r.temperature) for r in newest.collect()) == [(10.0, "1", 21.5), (11.0, "3", 23.5)]
+    assert topics.stream_dedup_messages(spark, root).count() == 20
+
+
 def _reference_ingest(folder, table, fields, numeric):
     good, bad = [], []
     for r in load(folder, table):
