@@ -37,8 +37,9 @@ def _rings(reach: int) -> list[tuple[int, int]]:
 def nearest_readings(cells: DataFrame, readings: DataFrame, reach: int = REACH) -> DataFrame:
     """For each cell (``snapshot``, ``y``, ``x``) the readings of its fetch at the least distance up to ``reach``.
 
-    The search grows in rings, and only cells without a reading so far go on to the next.  Each ring
-    is an equality join on the cells it covers, so no cell is compared with readings elsewhere.
+    The search grows in rings, and only cells without a reading so far go on to the next.  For each ring
+    the map is cut into blocks as wide as the ring, so a cell asks at most four blocks and meets the
+    readings there only.
     Columns: ``distance``, ``n_readings`` and the mean of each measure; cells without a reading are absent.
     """
     number = lambda m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double"))
@@ -47,16 +48,18 @@ def nearest_readings(cells: DataFrame, readings: DataFrame, reach: int = REACH)
     parts = ["n_readings", *[f"{m}_{part}" for m in WEATHER_MEASURES for part in ("sum", "n")]]
     todo, found = cells, None
     for low, high in _rings(reach):
-        side = F.sequence(F.lit(-high), F.lit(high))
-        probes = todo.select(*AT, F.explode(side).alias("dy")).select("*", F.explode(side).alias("dx"))
-        probes = probes.withColumn("distance", F.greatest(F.abs("dy"), F.abs("dx")).cast("long")).where(F.col("distance") >= low)
-        met = probes.select("snapshot", (F.col("y") + F.col("dy")).alias("y"), (F.col("x") + F.col("dx")).alias("x"),
-                            F.col("y").alias("_y"), F.col("x").alias("_x"), "distance").join(per_cell, AT)
+        width = 2 * high + 1
+        blocks = [F.explode(F.sequence(F.floor((F.col(c) - high) / width), F.floor((F.col(c) + high) / width))).alias(f"{c}_block") for c in ("y", "x")]
+        probes = todo.select("snapshot", F.col("y").alias("_y"), F.col("x").alias("_x"), blocks[0], "x").select("snapshot", "_y", "_x", "y_block", blocks[1])
+        placed = per_cell.withColumns({f"{c}_block": F.floor(F.col(c) / width) for c in ("y", "x")})
+        # Merged, as the planner takes the probes for no larger than the cells and would gather them all in the driver.
+        met = probes.join(placed.hint("merge"), ["snapshot", "y_block", "x_block"])
+        met = met.withColumn("distance", F.greatest(F.abs(F.col("y") - F.col("_y")), F.abs(F.col("x") - F.col("_x")))).where(F.col("distance").between(low, high))
         by_distance = met.groupBy("snapshot", "_y", "_x", "distance").agg(*[F.sum(p).alias(p) for p in parts])
         hits = by_distance.groupBy("snapshot", F.col("_y").alias("y"), F.col("_x").alias("x")).agg(F.min(F.struct("distance", *parts)).alias("near"))
         hits = hits.select(*AT, "near.*").checkpoint()
         found = hits if found is None else found.unionByName(hits)
-        todo = todo.join(hits.select(*AT), AT, "left_anti")
+        todo = todo.join(hits.select(*AT).hint("merge"), AT, "left_anti")
     means = [F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")).alias(m) for m in WEATHER_MEASURES]
     return found.select(*AT, "distance", "n_readings", *means)
 
@@ -67,7 +70,7 @@ def fill_weather(fires: DataFrame, weather: DataFrame, reach: int = REACH) -> Da
     fires = fires.select("*", *_grid_index(*CELL))
     readings = clean_weather(weather, keep=["snapshot"]).select("snapshot", *_grid_index(*CELL), *WEATHER_MEASURES)
     near = nearest_readings(fires.select(*AT).distinct(), readings, reach)
-    return fires.join(near, AT, "left").select("source_row", "snapshot", *CELL, "distance", F.coalesce("n_readings", F.lit(0)).alias("n_readings"), *WEATHER_MEASURES)
+    return fires.join(near.hint("merge"), AT, "left").select("source_row", "snapshot", *CELL, "distance", F.coalesce("n_readings", F.lit(0)).alias("n_readings"), *WEATHER_MEASURES)
 
 
 def weather_as_of(fires: DataFrame, readings: DataFrame) -> DataFrame:

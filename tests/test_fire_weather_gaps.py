@@ -63,3 +63,15 @@ def test_weather_as_of_equals_search_through_all_readings(spark):
     for i, lat, lon, acquired in fires:
         earlier = [r[2:] for r in readings if acquired and r[:2] == (lat, lon) and r[2] <= acquired]
         assert (key(rows[i]) if rows[i] else None) == (max(map(key, earlier)) if earlier else None)
+
+
+def test_search_for_readings_gathers_no_cells_in_the_driver(spark):
+    cells = spark.range(1000).selectExpr("'a' as snapshot", "id * 100 as y", "0L as x")
+    readings = spark.range(1000).selectExpr("'a' as snapshot", "id * 100 - 7 as y", "5L as x", *[f"double(id) as {m}" for m in MEASURES])
+    limit = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "20k")
+    try:
+        got = gaps.nearest_readings(cells, readings).collect()
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
+    assert sorted((r.y, r.distance, r.n_readings, r.temperature) for r in got) == [(i * 100, 7, 1, i) for i in range(1000)]
