@@ -26,7 +26,8 @@ CURVE_BITS = 8
 
 EARTH_KM = 6371.0
 #: Greatest distance at which an archived fire names the state, and the widths of the search on the way there.
-REACH_KM, WIDTHS_KM = 50.0, (1.5, 5.0, 16.0, 50.0)
+REACH_KM, WIDTHS_KM = 50.0, (0.5, 1.5, 5.0, 16.0, 50.0)
+CUBE = ["cpx", "cpy", "cpz"]
 
 
 class Region(NamedTuple):
@@ -91,20 +92,24 @@ def _distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column)
 def nearest_fires(points: DataFrame, fires: DataFrame) -> DataFrame:
     """For each of the distinct ``points`` the nearest archived fire within ``REACH_KM``; of equally near ones the least ``FOD_ID``.
 
-    Space is cut into cubes.  A fire nearer than a cube is wide lies in the same cube or one that touches
-    it, so narrow cubes settle the points among many fires, and only the others are searched
-    with wider ones.
+    The search widens step by step, so near distances settle the points among many fires and only the others
+    go on.  For each distance space is cut into cubes twice as wide; a point asks the few that it reaches.
     """
     at = fires.groupBy("LATITUDE", "LONGITUDE").agg(F.min(F.struct("FOD_ID", "STATE")).alias("fire")).select("*", *_in_space("LATITUDE", "LONGITUDE")).checkpoint()
     todo, found = points.select("latitude", "longitude", *_in_space("latitude", "longitude")).checkpoint(), None
-    side = F.array(F.lit(-1), F.lit(0), F.lit(1))
     for width in WIDTHS_KM:
         # A little wider than the distance it settles, for what rounding may add.
-        cube = [F.floor(F.col(c) / (width * 1.0001)).alias(f"c{c}") for c in ("px", "py", "pz")]
-        probes = todo.select("latitude", "longitude", *cube)
-        for c in ("cpx", "cpy", "cpz"):
-            probes = probes.select("*", F.explode(side).alias("step")).withColumn(c, F.col(c) + F.col("step")).drop("step")
-        met = probes.join(at.select(F.col("LATITUDE").alias("fire_lat"), F.col("LONGITUDE").alias("fire_lon"), "fire", *cube), ["cpx", "cpy", "cpz"])
+        reach = width * 1.0001
+        cube = lambda place: F.floor(place / (2 * reach))
+        probes = todo
+        for c in ("px", "py", "pz"):
+            probes = probes.select("*", F.explode(F.sequence(cube(F.col(c) - reach), cube(F.col(c) + reach))).alias(f"c{c}"))
+        # Fires lie on the surface, and a cube that it crosses has its centre within half a diagonal of it.
+        from_centre = F.sqrt(sum(F.pow((F.col(c) + 0.5) * 2 * reach, 2) for c in CUBE))
+        probes = probes.where(F.abs(from_centre - EARTH_KM) <= 0.87 * 2 * reach).select("latitude", "longitude", *CUBE)
+        placed = at.select(F.col("LATITUDE").alias("fire_lat"), F.col("LONGITUDE").alias("fire_lon"), "fire", *[cube(F.col(c)).alias(f"c{c}") for c in ("px", "py", "pz")])
+        # Merged, as the planner takes the probes for no larger than the points and would gather them all in the driver.
+        met = probes.join(placed.hint("merge"), CUBE)
         distance = _distance_km(F.col("latitude"), F.col("longitude"), F.col("fire_lat"), F.col("fire_lon"))
         near = met.select("latitude", "longitude", F.struct(distance.alias("distance_km"), "fire.*").alias("near")).where(F.col("near.distance_km") <= width)
         hits = near.groupBy("latitude", "longitude").agg(F.min("near").alias("near")).checkpoint()

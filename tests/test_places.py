@@ -39,6 +39,18 @@ def test_nearest_fire_equals_search_through_all(spark):
     assert 50 < len(found) < len(points)
 
 
+def test_search_for_fires_gathers_no_points_in_the_driver(spark):
+    points = spark.range(1000).selectExpr("double(id % 50) as latitude", "double(id div 50) as longitude")
+    fires = spark.range(1000).selectExpr("id as FOD_ID", "'S' as STATE", "id % 50 + 0.2D as LATITUDE", "double(id div 50) as LONGITUDE")
+    limit = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "20k")
+    try:
+        got = places.nearest_fires(points, fires).collect()
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
+    assert sorted((r.FOD_ID, r.latitude, r.longitude) for r in got) == [(i, i % 50, i // 50) for i in range(1000)]
+
+
 def test_regions_read_only_their_tiles(spark, sf001):
     history, path = merged_detections_of(read_table(spark, sf001, "fire_detections")).cache(), fresh_dir(spark, "t_history")
     places.store_history(history, path)
