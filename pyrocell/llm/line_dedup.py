@@ -1,10 +1,11 @@
 """Removal of lines that repeat an earlier line of the corpus, word for word or nearly so.
 
 Near lines are found by a segment-partition join.  Cut a line into one segment more than the edits
-allowed: whatever the edits, one segment survives in the other line, and its place can have moved
-by a few characters only.  So every line enters the hashes of its segments, and looks up those of
-its own substrings that a shorter line's segment could have become.  Lines that meet are compared
-by edit distance, computed a column at a time in the bits of one number.
+allowed: whatever the edits, one segment survives in the other line.  The first and the last stay
+at their ends of the line.  If neither survives, both have an edit, so what is between them can have
+moved by fewer characters than there are edits.  Lines of about one length are cut alike, so that
+a key serves all of them.  Lines that meet are compared by edit distance, computed a column at a
+time in the bits of one number.
 """
 
 from __future__ import annotations
@@ -50,25 +51,33 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
     return out
 
 
+def cuts(length: int, edits: int) -> set[int]:
+    """The lengths by which a line is cut to meet those that are up to ``edits`` shorter.
+
+    A length is rounded down to its four highest bits.
+    """
+    return {n >> max(0, n.bit_length() - 4) << max(0, n.bit_length() - 4) for n in range(max(0, length - edits), length + 1)}
+
+
+def moved_segment_keys(line: str, edits: int, moved: int) -> Iterator[int]:
+    """The keys of a line's segments, with those between the first and the last up to ``moved`` off."""
+    for cut in cuts(len(line), edits):
+        for i, (start, size) in enumerate(segments(cut, edits)):
+            if i == edits:
+                start = len(line) - size
+            off = moved if 0 < i < edits else 0
+            for at in range(max(0, start - off), min(len(line) - size, start + off) + 1):
+                yield xxhash.xxh64_intdigest(line[at : at + size], cut * 64 + i) - (1 << 63)
+
+
 def segment_keys(line: str, edits: int = MAX_EDITS) -> Iterator[int]:
     """The keys under which a line can be found."""
-    for i, (start, size) in enumerate(segments(len(line), edits)):
-        yield xxhash.xxh64_intdigest(line[start : start + size], len(line) * 64 + i) - (1 << 63)
+    return moved_segment_keys(line, edits, 0)
 
 
 def probe_keys(line: str, edits: int = MAX_EDITS) -> Iterator[int]:
-    """The keys of the segments of lines of equal or less length that could be near.
-
-    With ``i`` segments before it and ``edits - i`` behind it, a segment that is the first to
-    survive has moved by at most ``i``, and what follows leaves room for ``edits - i`` more.
-    """
-    for shorter in range(edits + 1):
-        length = len(line) - shorter
-        for i, (start, size) in enumerate(segments(length, edits)):
-            first = max(0, start - i, start + shorter - (edits - i))
-            last = min(len(line) - size, start + i, start + shorter + (edits - i))
-            for at in range(first, last + 1):
-                yield xxhash.xxh64_intdigest(line[at : at + size], length * 64 + i) - (1 << 63)
+    """The keys of the segments of lines of equal or less length that could be near."""
+    return moved_segment_keys(line, edits, edits - 1)
 
 
 def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
@@ -115,8 +124,8 @@ def keyed_by(keys: Callable[[str], Iterable[int]]) -> Callable[[Iterator[pd.Data
                 if len(line) >= MIN_NEAR:
                     digest = xxhash.xxh64_intdigest(line, SEED)
                     line_id = digest - (1 << 64) if digest >> 63 else digest
-                    rows += [(key, line_id) for key in keys(line)]
-            yield pd.DataFrame(rows, columns=["key", "line"])
+                    rows += [(key, line_id, len(line)) for key in keys(line)]
+            yield pd.DataFrame(rows, columns=["key", "line", "size"])
 
     return enter
 
@@ -134,13 +143,14 @@ def near(a: pd.Series, b: pd.Series) -> pd.Series:
 def near_lines(docs: DataFrame) -> DataFrame:
     """Pairs ``line``, ``other`` of different lines within ``MAX_EDITS``, by their hashes, both ways."""
     def keyed(keys: Callable[[str], Iterable[int]]) -> DataFrame:
-        return docs.select("text").mapInPandas(keyed_by(keys), "key long, line long")
+        return docs.select("text").mapInPandas(keyed_by(keys), "key long, line long, size int")
 
     # A line that many texts share is found once under each of its keys.
     entered = keyed(segment_keys).repartition("key").distinct()
-    others = entered.withColumnRenamed("line", "other")
-    unmoved = entered.join(others, "key").where("line < other")
-    moved = keyed(moved_keys).join(others, "key").where("line != other")
+    others = entered.withColumnsRenamed({"line": "other", "size": "other_size"})
+    alike = F.abs(F.col("size") - F.col("other_size")) <= MAX_EDITS
+    unmoved = entered.join(others, "key").where(alike & (F.col("line") < F.col("other")))
+    moved = keyed(moved_keys).join(others, "key").where(alike & (F.col("line") != F.col("other")))
     pairs = unmoved.unionByName(moved).select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
     pairs = stored(pairs.distinct(), "line-pairs")
     met = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines-met")

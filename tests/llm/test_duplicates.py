@@ -115,6 +115,20 @@ def test_near_lines_share_a_key_and_are_told_apart():
                 assert set(line_dedup.segment_keys(short, edits)) & set(line_dedup.probe_keys(long, edits))
 
 
+def test_near_lines_of_any_length_share_one_of_few_keys():
+    rng = random.Random(4)
+    for _ in range(3000):
+        a = "".join(rng.choice("abcdefgh") for _ in range(rng.randint(40, 300)))
+        b = list(a)
+        for _ in range(2):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 1)] = rng.choice(["", "x"])
+        short, long = sorted((a, "".join(b)), key=len)
+        assert set(line_dedup.segment_keys(short)) & set(line_dedup.probe_keys(long))
+        assert len(set(line_dedup.probe_keys(long))) <= 10
+    assert len(set(line_dedup.probe_keys("".join(rng.choice("abcdefgh") for _ in range(250))))) == 5
+
+
 def test_later_lines_go(spark):
     line = "This line of some length stands in several texts."
     rows = [(1, f"First words\n{line}\nyes"), (2, f"yes\n  {line}\nSecond words"), (3, line.replace("several", "severel") + "\nThird words"), (4, None), (5, f"{line}\n{line}")]
