@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from pyrocell.llm.staging import small_batches, stored
+from pyrocell.llm.staging import flagged, small_batches, stored
 
 LENGTH = 400
 
@@ -210,6 +210,13 @@ def told_apart(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return reduce(DataFrame.unionByName, small), reduce(DataFrame.unionByName, alike)
 
 
+def parts_of(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``group``, ``whole``, the bytes ``before`` the anchor and all bytes (``part``) of the stretches in ``places``."""
+    texts = flagged(docs, ["doc_id", "text_hash"], places).where("wanted").select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "text")
+    parts = places.join(texts, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")))
+    return parts.select(F.col("anchor").alias("group"), "whole", (F.col("at") - F.col("low")).alias("before"), bytes_between("text", "low", F.col("high") + LENGTH).alias("part"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``starts``: ranges in which strings start that stand elsewhere too."""
     found = stored(docs.mapInPandas(all_stretches, STRETCH), "stretches")
@@ -217,19 +224,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     wholes = stored(found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(place).alias("place")), "distinct-stretches")
     anchors = wholes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     anchors = stored(anchors, "open-anchors")
-    open_ = wholes.join(anchors.select("anchor", "kinds"), "anchor").select("anchor", "kinds", "whole", "place.*")
-    text = docs.select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "text")
-    parts = open_.join(text, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")))
-    parts = parts.select(F.col("anchor").alias("group"), "kinds", "whole", (F.col("at") - F.col("low")).alias("before"), bytes_between("text", "low", F.col("high") + LENGTH).alias("part"))
-    small, alike = parts.where(F.col("kinds") <= GROUP).drop("kinds"), None
+    open_ = flagged(wholes, ["anchor"], anchors).where("wanted").join(anchors.select("anchor", "kinds"), "anchor")
+    open_ = stored(open_.select("anchor", "kinds", "whole", "place.*"), "open-stretches")
+    small, alike = parts_of(docs, open_.where(F.col("kinds") <= GROUP)), None
     if not anchors.where(F.col("kinds") > GROUP).isEmpty():
-        more, alike = told_apart(parts.where(F.col("kinds") > GROUP))
+        more, alike = told_apart(parts_of(docs, open_.where(F.col("kinds") > GROUP)))
         small = small.unionByName(more)
     partly = small.repartition("group").sortWithinPartitions("group", "whole").mapInPandas(repeated_parts, "whole long, start long, end long")
     partly = (partly if alike is None else partly.unionByName(alike)).distinct()
     all_of = wholes.where("n > 1").select("whole", F.lit(0).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
     marks = stored(partly.join(all_of.select("whole"), "whole", "left_anti").unionByName(all_of), "repeated-stretches")
-    ranges = found.join(marks, "whole").select("doc_id", "text_hash", F.struct(
+    ranges = flagged(found, ["whole"], marks).where("wanted").join(marks, "whole").select("doc_id", "text_hash", F.struct(
         (F.col("low") + F.col("start")).alias("first"), F.coalesce(F.col("low") + F.col("end"), "high").alias("last")).alias("range"))
     return ranges.groupBy("doc_id", "text_hash").agg(F.collect_set("range").alias("starts"))
 
@@ -243,6 +248,10 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
-    starts = repeated_ranges(texts).select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "starts")
-    both = texts.join(starts, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")), "left")
+    starts = stored(repeated_ranges(texts), "repeated-ranges")
+    texts = flagged(texts, ["doc_id", "text_hash"], starts)
+    starts = starts.select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash"), "starts")
+    both = texts.where("wanted").join(starts, F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash")), "left")
+    whole = texts.where("not wanted").withColumn("starts", F.lit(None).cast(starts.schema["starts"].dataType))
+    both = both.select("doc_id", "text", "starts").unionByName(whole.select("doc_id", "text", "starts"))
     return both.select("doc_id", without_spans("text", "starts").alias("left")).select("doc_id", "left.*")

@@ -32,6 +32,25 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
+#: Bits of the bitmap that tells which rows to look for (8 MB).
+BITMAP = 1 << 26
+
+
+def flagged(rows: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``wanted``: false only where no row of ``wanted`` has the same ``keys``.
+
+    The keys go to all tasks as a bitmap of their hashes.  It has the same size however many there
+    are, so that rows which are not looked for need no shuffle.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(BITMAP))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = wanted.select(bucket.alias("mark_bucket"), bit.alias("mark_bit")).repartition("mark_bucket")
+    marks = marks.groupBy("mark_bucket").agg(F.bitmap_construct_agg("mark_bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(marks), bucket == F.col("mark_bucket"), "left").select(*(rows[c] for c in rows.columns), found.alias("wanted"))
+
+
 def long_array(values: list[int]) -> Column:
     """A constant array, planned as one literal however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

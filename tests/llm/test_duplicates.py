@@ -6,7 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
-from pyrocell.llm import jaccard_join, line_dedup, repeated_spans
+from pyrocell.llm import jaccard_join, line_dedup, repeated_spans, staging
 
 
 def in_order(rows):
@@ -88,6 +88,15 @@ def test_a_passage_in_many_surroundings_is_sorted_in_small_groups(spark, monkeyp
     assert all(r["count"] <= 6 for small, _ in groups for r in small.groupBy("group").count().collect()) and groups
 
 
+def test_only_texts_that_are_looked_for_are_flagged(spark):
+    rows = spark.sql("select nullif(id, 0) as doc_id, id % 7 as text_hash, 'text' as text from range(20000)")
+    wanted = rows.where("coalesce(doc_id, 0) % 40 = 0")
+    found = staging.flagged(rows, ["doc_id", "text_hash"], wanted).where("wanted")
+    ids = {r.doc_id for r in found.collect()}
+    assert ids >= {None, *range(40, 20000, 40)} and len(ids) < 510
+    assert not staging.flagged(rows, ["doc_id"], wanted.limit(0)).where("wanted").count()
+
+
 def distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
