@@ -6,19 +6,26 @@ at their ends of the line.  If neither survives, both have an edit, so what is b
 moved by fewer characters than there are edits.  Lines of about one length are cut alike, so that
 a key serves all of them.  Lines that meet are compared by edit distance, computed a column at a
 time in the bits of one number.
+
+Where many lines share a segment, such as copies of one line with other words, few of them are near.
+These meet only if they also have all characters of some class in common: an edit touches two
+characters at most, so that of enough classes one is free of edits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 from os.path import commonprefix
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from pyrocell.llm.staging import small_batches, stored
 
@@ -34,6 +41,15 @@ BROADCAST_LINES = 1_000_000
 #: Characters of two lines that are compared before the rest.
 HEAD = 24
 
+#: Up to so many lines under one key are compared with each other at once.
+CROWD = 32
+
+#: Classes of characters, of which two near lines have one in common, and ways to form them.
+CLASSES, DEALS = 2 * MAX_EDITS + 1, 3
+
+#: Letters from common to rare, so that each class gets some common ones.
+LETTERS = " etaoinshrdlcumwfgypbvkjxqz"
+
 MARGIN = " \t\r"
 
 #: Spark hashes with this seed.
@@ -113,50 +129,99 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     return (distance if a else len(b)) <= edits
 
 
-def keyed_by(keys: Callable[[str], Iterable[int]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Enter each line of a batch of texts under its ``keys``; a line that repeats there is entered once."""
+def line_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each line of a batch of texts under the keys by which it can be found, and as ``moved`` under
+    those to look up besides; a line that repeats there is entered once."""
+    for batch in batches:
+        lines = {line.strip(MARGIN) for text in batch["text"] if text for line in text.split("\n")}
+        lines = [line for line in lines if len(line) >= MIN_NEAR]
+        own = [set(segment_keys(line)) for line in lines]
+        moved = [set(probe_keys(line)) - keys for line, keys in zip(lines, own, strict=True)]
+        counts = [len(keys) for keys in own + moved]
+        digests = np.array([xxhash.xxh64_intdigest(line, SEED) for line in lines], np.uint64).view(np.int64)
+        yield pd.DataFrame({
+            "key": np.fromiter(chain.from_iterable(own + moved), np.int64, sum(counts)),
+            "line": np.repeat(np.tile(digests, 2), counts),
+            "size": np.repeat(np.tile(np.array([len(line) for line in lines], np.int32), 2), counts),
+            "moved": np.repeat(np.arange(len(counts)) >= len(lines), counts),
+        })
+
+
+@pandas_udf(BooleanType())
+def near(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([within_edits(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+
 
-    def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            lines = {line.strip(MARGIN) for text in batch["text"] if text for line in text.split("\n")}
-            rows = []
-            for line in lines:
-                if len(line) >= MIN_NEAR:
-                    digest = xxhash.xxh64_intdigest(line, SEED)
-                    line_id = digest - (1 << 64) if digest >> 63 else digest
-                    rows += [(key, line_id, len(line)) for key in keys(line)]
-            yield pd.DataFrame(rows, columns=["key", "line", "size"])
+def class_hashes(line: str) -> list[int]:
+    """For each deal of the characters into classes, a hash of what the line has of each class, in order.
 
-    return enter
+    Characters of one class are in different ones in the next deal.
+    """
+    codes = np.frombuffer(line.translate(RANKS).encode("utf-32-le", "surrogatepass"), np.uint32)
+    deals = [(codes + deal * (codes // CLASSES)) % CLASSES for deal in range(DEALS)]
+    return [xxhash.xxh64_intdigest(codes[dealt == c].tobytes()) - (1 << 63) for dealt in deals for c in range(CLASSES)]
 
 
-def moved_keys(line: str) -> set[int]:
-    """The keys to look up besides those under which the line itself can be found."""
-    return set(probe_keys(line)) - set(segment_keys(line))
+#: The letters change places with the first code points.
+RANKS = {ord(c): i for i, c in enumerate(LETTERS)} | {i: ord(c) for i, c in enumerate(LETTERS)}
 
 
-@pandas_udf(BooleanType())
-def near(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([within_edits(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+@pandas_udf(ArrayType(LongType()))
+def classes_of(lines: pd.Series) -> pd.Series:
+    return pd.Series([class_hashes(line) for line in lines], dtype=object)
+
+
+def meeting_keys(entered: DataFrame) -> DataFrame:
+    """``entered`` without keys under which no two lines can meet.
+
+    ``crowd`` is the number of lines under the key that are not ``moved``.
+    """
+    same = Window.partitionBy("key")
+    counted = entered.select("*", F.count_if(~F.col("moved")).over(same).alias("crowd"), F.min("line").over(same).alias("least"), F.max("line").over(same).alias("most"))
+    return counted.where("crowd > 0 and least < most").drop("least", "most")
+
+
+def meeting(entered: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines of about one size under the same ``key``, at least one of them not ``moved``."""
+    others = entered.where("not moved").select("key", F.col("line").alias("other"), F.col("size").alias("other_size"))
+    alike = F.abs(F.col("size") - F.col("other_size")) <= MAX_EDITS
+    once = (F.col("line") < F.col("other")) | (F.col("moved") & (F.col("line") != F.col("other")))
+    return entered.join(others, "key").where(alike & once).select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
+
+
+def meeting_in_crowds(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs under ``crowded`` keys that also have a class of characters in common.
+
+    Where more than ``CROWD`` lines still come together, another deal of the classes divides them.
+    """
+    signed = texts.join(crowded.select("line").distinct(), "line", "left_semi").select("line", classes_of("line_text").alias("classes"))
+    groups, small = crowded.join(signed, "line"), []
+    for deal in range(DEALS):
+        classes = F.posexplode(F.slice("classes", deal * CLASSES + 1, CLASSES)).alias("class", "part")
+        parts = groups.select("key", "line", "size", "moved", "classes", classes)
+        parts = parts.select(F.xxhash64("key", "class", "part").alias("key"), "line", "size", "moved", "classes")
+        parts = stored(meeting_keys(parts), "line-classes")
+        small.append(parts.where(F.col("crowd") <= CROWD))
+        groups = parts.where(F.col("crowd") > CROWD)
+        if groups.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, map(meeting, [*small, groups]))
 
 
 def near_lines(docs: DataFrame) -> DataFrame:
     """Pairs ``line``, ``other`` of different lines within ``MAX_EDITS``, by their hashes, both ways."""
-    def keyed(keys: Callable[[str], Iterable[int]]) -> DataFrame:
-        return docs.select("text").mapInPandas(keyed_by(keys), "key long, line long, size int")
-
     # A line that many texts share is found once under each of its keys.
-    entered = keyed(segment_keys).repartition("key").distinct()
-    others = entered.withColumnsRenamed({"line": "other", "size": "other_size"})
-    alike = F.abs(F.col("size") - F.col("other_size")) <= MAX_EDITS
-    unmoved = entered.join(others, "key").where(alike & (F.col("line") < F.col("other")))
-    moved = keyed(moved_keys).join(others, "key").where(alike & (F.col("line") != F.col("other")))
-    pairs = unmoved.unionByName(moved).select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b"))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    met = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines-met")
+    entered = docs.select("text").mapInPandas(line_keys, "key long, line long, size int, moved boolean").repartition("key").distinct()
+    entered = stored(meeting_keys(entered), "line-keys")
+    crowded = entered.where(F.col("crowd") > CROWD)
+    pairs = stored(meeting(entered.where(F.col("crowd") <= CROWD)).distinct(), "line-pairs")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("line")).unionByName(crowded.select("line"))
+    met = stored(met.distinct(), "lines-met")
     met = F.broadcast(met) if met.count() <= BROADCAST_LINES else met
     texts = lines_of(docs).select("line", "line_text").join(met, "line").groupBy("line").agg(F.any_value("line_text").alias("line_text"))
     texts = stored(texts, "line-texts")
+    if not crowded.isEmpty():
+        pairs = pairs.unionByName(meeting_in_crowds(crowded.drop("crowd"), texts)).distinct()
     side = lambda name: texts.select(F.col("line").alias(name), F.col("line_text").alias(f"text_{name}"))
     found = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(near("text_a", "text_b")).select("a", "b"), "near-lines")
     return found.select(F.col("a").alias("line"), F.col("b").alias("other")).unionByName(found.select(F.col("b").alias("line"), F.col("a").alias("other")))

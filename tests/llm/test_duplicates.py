@@ -138,6 +138,40 @@ def test_near_lines_of_any_length_share_one_of_few_keys():
     assert len(set(line_dedup.probe_keys("".join(rng.choice("abcdefgh") for _ in range(250))))) == 5
 
 
+def test_near_lines_have_a_class_of_characters_in_common():
+    rng = random.Random(6)
+    letters = "etaoinshrdluEX \t\x05é語🙂"
+    for _ in range(2000):
+        a = "".join(rng.choice(letters) for _ in range(rng.randint(3, 60)))
+        b = list(a)
+        for _ in range(2):
+            at = rng.randrange(len(b) + 1)
+            b[at : at + rng.randint(0, 1)] = rng.choice(["", *letters])
+        ours, theirs = (line_dedup.class_hashes(line) for line in (a, "".join(b)))
+        same, n = [x == y for x, y in zip(ours, theirs, strict=True)], line_dedup.CLASSES
+        assert all(any(same[i : i + n]) for i in range(0, len(same), n))
+
+
+def test_copies_with_other_words_are_not_compared_in_pairs(spark, monkeypatch):
+    # Made-up copies of one line, each with another word replaced; some have a near line besides.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("etaoinshrdlu") for _ in range(7))
+    base, lines = [word() for _ in range(30)], []
+    for i in range(300):
+        words = list(base)
+        words[rng.randrange(30)] = word()
+        lines.append(" ".join(words))
+        if i % 10 == 0:
+            at = rng.randrange(len(lines[-1]))
+            lines.append(lines[-1][:at] + rng.choice(["", "xy"]) + lines[-1][at + 1 :])
+    pairs, meet = [], line_dedup.meeting
+    monkeypatch.setattr(line_dedup, "meeting", lambda entered: pairs.append(meet(entered)) or pairs[-1])
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {r.row.doc_id for r in line_dedup.drop_repeated_lines(docs).collect() if r.n_removed}
+    assert found == {i for i, a in enumerate(lines) if any(line_dedup.within_edits(a, b) for b in lines[:i])} and len(found) >= 30
+    assert sum(p.distinct().count() for p in pairs) < len(lines) ** 2 / 20
+
+
 def test_later_lines_go(spark):
     line = "This line of some length stands in several texts."
     rows = [(1, f"First words\n{line}\nyes"), (2, f"yes\n  {line}\nSecond words"), (3, line.replace("several", "severel") + "\nThird words"), (4, None), (5, f"{line}\n{line}")]
