@@ -78,8 +78,13 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without its long repeated passages."""
-    return repeated_spans.drop_repeated_spans(read_table(spark, folder, "documents"))
+    """What is left of every document without its long repeated passages: a digest of the bytes, and the text.
+
+    A character that was cut in the text is replaced.
+    """
+    left = repeated_spans.without_repeated_spans(read_table(spark, folder, "documents"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def align_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

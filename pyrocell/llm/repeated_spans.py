@@ -15,7 +15,6 @@ longer context (see ``told_apart``).
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from pyrocell.llm.staging import flagged, small_batches, stored
 
@@ -150,7 +149,7 @@ def bytes_between(text: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series
     return pd.Series([t.encode()[a:b] for t, a, b in zip(text, low, high, strict=True)], dtype=object)
 
 
-@pandas_udf(StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept_sha256", StringType())]))
+@pandas_udf(StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()), StructField("n_spans", LongType()), StructField("kept", BinaryType())]))
 def without_spans(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
     """What is left of a text without the strings that start in the given ranges."""
     rows = []
@@ -162,8 +161,8 @@ def without_spans(text: pd.Series, starts: pd.Series) -> pd.DataFrame:
                 n_spans += 1
             end = max(end, last + LENGTH)
         kept = b"".join([*kept, raw[end:]])
-        rows.append((len(raw), len(raw) - len(kept), n_spans, hashlib.sha256(kept).hexdigest()))
-    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        rows.append((len(raw), len(raw) - len(kept), n_spans, kept))
+    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def halves(groups: DataFrame) -> DataFrame:
@@ -239,11 +238,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     return ranges.groupBy("doc_id", "text_hash").agg(F.collect_set("range").alias("starts"))
 
 
-def drop_repeated_spans(docs: DataFrame) -> DataFrame:
+def without_repeated_spans(docs: DataFrame) -> DataFrame:
     """Remove every byte of a ``LENGTH``-byte string that also starts anywhere else in the corpus.
 
-    Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (runs removed) and
-    ``kept_sha256``.  Strings never reach over the end of a text; all are judged on the input, so
+    Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (runs removed) and the bytes
+    ``kept``, which may begin or end inside a character.  Strings never reach over the end of a text; all are judged on the input, so
     every copy goes, the first included.  Repeated rows repeat each other.  A null text is empty.
     """
     small_batches(docs.sparkSession)
@@ -255,3 +254,8 @@ def drop_repeated_spans(docs: DataFrame) -> DataFrame:
     whole = texts.where("not wanted").withColumn("starts", F.lit(None).cast(starts.schema["starts"].dataType))
     both = both.select("doc_id", "text", "starts").unionByName(whole.select("doc_id", "text", "starts"))
     return both.select("doc_id", without_spans("text", "starts").alias("left")).select("doc_id", "left.*")
+
+
+def drop_repeated_spans(docs: DataFrame) -> DataFrame:
+    """``without_repeated_spans`` with ``kept_sha256`` in place of the bytes."""
+    return without_repeated_spans(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -6,7 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
-from pyrocell.llm import jaccard_join, line_dedup, repeated_spans, staging
+from pyrocell.llm import jaccard_join, jobs, line_dedup, repeated_spans, staging
 
 
 def in_order(rows):
@@ -74,6 +74,15 @@ def test_spans_equal_brute_force(documents, texts):
     assert in_order(repeated_spans.drop_repeated_spans(documents).collect()) == in_order(expected)
 
 
+def test_the_text_left_by_repeated_passages_is_returned(spark, tmp_path):
+    passage = "".join(f"word{i} " for i in range(80))
+    texts = [(1, f"First. {passage}"), (2, f"Second. {passage}Last."), (3, "Stays \u00e9 whole."), (4, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.drop_repeated_spans(spark, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in found.items()} == {1: "First", 2: "SecondLast.", 3: texts[2][1], 4: ""}
+    assert all(r.kept_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in found.values())
+
+
 def test_a_passage_in_many_surroundings_is_sorted_in_small_groups(spark, monkeypatch):
     # Made-up texts around common passages, some just too short to repeat and some long enough.
     rng = random.Random(8)
