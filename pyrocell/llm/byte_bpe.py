@@ -77,8 +77,11 @@ def model_bytes(tokens: list[bytes]) -> bytes:
 class ByteBpe:
     """Encoder and decoder of one vocabulary.  Ids are kept as little-endian 32-bit numbers."""
 
-    #: Words whose ids are remembered from one batch of texts to the next; beyond that the memory starts afresh.
-    REMEMBERED = 500_000
+    #: Words whose ids are remembered.  Beyond that the memory starts afresh, and takes over from the last one what comes again.
+    REMEMBERED = 100_000
+
+    #: Texts that are split into words at a time.
+    CHUNK = 100
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
@@ -87,6 +90,7 @@ class ByteBpe:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
         self.rank = {t: i for i, t in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Encode words not seen before: a pre-token that is itself a token needs no merging."""
@@ -101,11 +105,14 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
-        if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-        for start in range(0, len(texts), 500):
-            words = [self.words(t) for t in texts[start : start + 500]]
-            self._learn(set().union(*words).difference(self.known))
+        for start in range(0, len(texts), self.CHUNK):
+            if len(self.known) > self.REMEMBERED:
+                self.before, self.known = self.known, {}
+            words = [self.words(t) for t in texts[start : start + self.CHUNK]]
+            new = set().union(*words).difference(self.known)
+            again = new.intersection(self.before)
+            self.known.update((w, self.before[w]) for w in again)
+            self._learn(new - again)
             for w in words:
                 yield b"".join(map(self.known.__getitem__, w))
 

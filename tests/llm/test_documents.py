@@ -138,6 +138,16 @@ def test_tokens_equal_the_usual_encoder(texts):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_few_words_are_remembered(monkeypatch):
+    monkeypatch.setattr(byte_bpe.ByteBpe, "REMEMBERED", 50)
+    monkeypatch.setattr(byte_bpe.ByteBpe, "CHUNK", 5, raising=False)
+    bpe = byte_bpe.ByteBpe([bytes([b]) for b in range(256)])
+    texts = [" ".join(f"w{i}x{j}" for j in range(10)) + " again" for i in range(200)]
+    for text, ids in zip(texts, bpe.encode(texts), strict=True):
+        assert bpe.decode(ids) == text.encode()
+        assert len(bpe.known) + len(bpe.before) <= 2 * (50 + 5 * 11)
+
+
 def test_main_text():
     # A made-up page without an article element.
     page = """<title>T</title><div class="menu"><a href=a>Home</a> <a href=b>News</a></div><div class="post-body"><h1>A &amp; B</h1>
