@@ -50,19 +50,32 @@ def lenient_double(as_double: Column, as_text: Column) -> Column:
     return F.coalesce(finite, F.when(as_text.rlike(NUMBER_TEXT), as_text.try_cast("double")))
 
 
-def _parsed(data: Column, fields: list[str], numeric: list[str]) -> tuple[Column, Column, Column]:
-    """The payload's fields as text and as doubles, and whether it is UTF-8 text holding one JSON object.
+def _whole(data: Column) -> Column:
+    """Whether the payload is UTF-8 text holding one JSON object.
 
-    The parser stops after one value.  So the payload is also read as the first of two elements,
+    The parser stops after one value.  So the payload is read as the first of two elements,
     before its own checksum: text after the object would add elements or break the array.
     """
     text = data.cast("string")
     mark = F.xxhash64(text).cast("string")
     framed = F.from_json(F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]')), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
-    one = (F.size(framed) == 2) & (F.get(framed, F.lit(1)) == mark) & text.rlike(r"^\s*\{")
-    as_text = F.from_json(text, T.StructType([T.StructField(f, T.StringType()) for f in fields]), {"allowSingleQuotes": "false"})
-    as_double = F.from_json(text, T.StructType([T.StructField(f, T.DoubleType()) for f in numeric]))
-    return as_text, as_double, F.is_valid_utf8(data) & F.coalesce(one, F.lit(False))
+    # Read in one place only, as each place that reads the array would parse the payload again.
+    one = (F.slice(framed, 2, 2) == F.array(mark)) & text.rlike(r"^\s*\{")
+    return F.is_valid_utf8(data) & F.coalesce(one, F.lit(False))
+
+
+def _fields(data: Column, fields: list[str], numeric: list[str]) -> Column:
+    """The payload's fields, those in ``numeric`` as doubles and the others as text."""
+    types = [T.StructField(f, T.DoubleType() if f in numeric else T.StringType()) for f in fields]
+    return F.from_json(data.cast("string"), T.StructType(types), {"allowSingleQuotes": "false"})
+
+
+def _number_texts(data: Column, values: Column, numeric: list[str]) -> Column:
+    """The numeric fields as text if one of them has no finite double: it is absent, quoted or no number."""
+    unclear = F.lit(False)
+    for f in numeric:
+        unclear = unclear | values[f].isNull() | (F.abs(values[f]) == float("inf"))
+    return F.when(unclear, _fields(data, numeric, []))
 
 
 def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Column:
@@ -71,38 +84,34 @@ def decode_message(data: Column, fields: list[str], numeric: list[str]) -> Colum
     Numeric fields become doubles; the others stay text.  ``reject_reason`` is null for a good
     message, ``invalid_json`` when the bytes are not UTF-8 text holding one JSON object, and
     ``bad_number`` when a numeric field holds text that is not a number.  Null or absent fields
-    are null.  Three parses are needed: one tells whether all of the text is one object, a text
-    parse keeps quoted numbers, a double parse keeps bare NaN.  Over a DataFrame prefer ``decode_messages``, which parses each payload once.
+    are null.  Two parses are needed: one tells whether all of the text is one object, one reads
+    the fields.  Only where a number is missing, a third reads it as text, which keeps quoted numbers.
+    Over a DataFrame prefer ``decode_messages``, which does each parse once.
     """
-    return _decoded_struct(*_parsed(data, fields, numeric), fields, numeric)
+    values = _fields(data, fields, numeric)
+    return _decoded_struct(values, _number_texts(data, values, numeric), _whole(data), fields, numeric)
 
 
 def decode_messages(df: DataFrame, data: str, fields: list[str], numeric: list[str], out: str = "m") -> DataFrame:
-    """``df`` with column ``out`` holding ``decode_message`` of ``data``, each payload parsed once.
+    """``df`` with column ``out`` holding ``decode_message`` of ``data``, each parse done once.
 
-    The parses are produced by a one-row generator, whose outputs are computed once per row
+    The parses are produced by one-row generators, whose outputs are computed once per row
     and cannot be inlined into later filters or projections that read several fields.
     """
-    as_text, as_double, whole = _parsed(F.col(data), fields, numeric)
-    parsed = df.select("*", F.inline(F.array(F.struct(
-        as_text.alias("_as_text"), as_double.alias("_as_double"), whole.alias("_whole")))))
-    struct = _decoded_struct(F.col("_as_text"), F.col("_as_double"), F.col("_whole"), fields, numeric)
-    return parsed.withColumn(out, struct).drop("_as_text", "_as_double", "_whole")
-
-
-def _decoded_struct(as_text: Column, as_double: Column, whole: Column, fields: list[str], numeric: list[str]) -> Column:
-    values = {}
-    for f in fields:
-        if f in numeric:
-            values[f] = lenient_double(as_double[f], as_text[f])
-        else:
-            values[f] = as_text[f]
-    invalid = ~whole | as_text.isNull()
+    once = lambda **parses: F.inline(F.array(F.struct(*[parse.alias(name) for name, parse in parses.items()])))
+    parsed = df.select("*", once(_values=_fields(F.col(data), fields, numeric), _whole=_whole(F.col(data))))
+    parsed = parsed.select("*", once(_texts=_number_texts(F.col(data), F.col("_values"), numeric)))
+    struct = _decoded_struct(F.col("_values"), F.col("_texts"), F.col("_whole"), fields, numeric)
+    return parsed.withColumn(out, struct).drop("_values", "_texts", "_whole")
+
+
+def _decoded_struct(values: Column, texts: Column, whole: Column, fields: list[str], numeric: list[str]) -> Column:
+    read = {f: lenient_double(values[f], texts[f]) if f in numeric else values[f] for f in fields}
     bad = F.lit(False)
     for f in numeric:
-        bad = bad | (as_text[f].isNotNull() & values[f].isNull())
-    reason = F.when(invalid, F.lit("invalid_json")).when(bad, F.lit("bad_number"))
-    return F.struct(*[values[f].alias(f) for f in fields], reason.alias("reject_reason"))
+        bad = bad | (texts[f].isNotNull() & read[f].isNull())
+    reason = F.when(~whole | values.isNull(), F.lit("invalid_json")).when(bad, F.lit("bad_number"))
+    return F.struct(*[read[f].alias(f) for f in fields], reason.alias("reject_reason"))
 
 
 def _integral(c: Column) -> Column:

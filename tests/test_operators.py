@@ -190,6 +190,23 @@ def test_message_holds_one_json_object(spark):
     assert {r.text: r.reject_reason for r in found} == cases
 
 
+def test_message_is_parsed_once_for_its_fields_and_once_as_a_whole(spark):
+    from pyrocell.functions.json_codec import decode_messages
+
+    # Made-up payloads: numbers that are plain, quoted, absent, null or none stand side by side.
+    cases = {
+        '{"frp": 1, "scan": 2.5, "at": "x"}': (1.0, 2.5, "x", None), '{"frp": "1.5", "scan": 2, "at": 7}': (1.5, 2.0, "7", None),
+        '{"scan": 2, "at": null}': (None, 2.0, None, None), '{"frp": null, "scan": "3"}': (None, 3.0, None, None),
+        '{"frp": "high", "scan": 2, "at": "x"}': (None, 2.0, "x", "bad_number"), '{"frp": 1, "scan": {"a": 1}, "at": "x"}': (1.0, None, "x", "bad_number"),
+    }
+    df = spark.createDataFrame([(text, bytearray(text.encode())) for text in cases], "text string, data binary").repartition(2)
+    decoded = decode_messages(df, "data", ["frp", "scan", "at"], ["frp", "scan"])
+    assert {r.text: tuple(r.m) for r in decoded.collect()} == cases
+    # The third parse reads numbers as text, for payloads where one is missing.
+    plan = decoded.where("m.reject_reason is null")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 3 and plan.count("from_json(ArrayType") == 1
+
+
 def test_feed_number_too_long_for_its_type(spark):
     from pyrocell.sources.feed_csv import parse_feed_lines
 
