fill_fire_weather: search near readings without moving the cells in every ring

Symptom: Filling in weather from near cells shuffled 526 MB for 0.04 GB of detections and readings.
Evidence: The search grew in four rings. Each ring read and grouped the detections again, sent every open cell to up to four blocks of the map and shuffled what it met twice; the plans had 42 exchanges and 11.2 million rows were read.
Fix: Each cell goes to one block, and the fewer readings go to the blocks they reach. One step finds the least distance, a second adds up the readings there. Nothing is broadcast, and the job no longer writes intermediate results to the shared folder.
Effect: at 1 GB of input CPU 1544 -> 755 s, shuffle 5.61 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.40 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 495 -> 487 MB; at 6 GB of input CPU 5720 -> 3054 s, shuffle 33.74 -> 17.62 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.41 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 1265 -> 735 s, shuffle 5.61 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.40 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 495 -> 487 MB.

@@ -13,7 +13,7 @@ from pyrocell.functions.grid import grid_cell, is_missing, valid_point
 from pyrocell.operators.cleaning import CELL, WEATHER_MEASURES, clean_weather
 from pyrocell.operators.identity import IDENTITY
 from pyrocell.plans.detections import merged_detections_of
-from pyrocell.session import configure, shared_root
+from pyrocell.session import configure
 from pyrocell.sources.tables import read_table
 
 #: Greatest distance in hundredths of a degree at which a reading still counts for a fire.
@@ -25,43 +25,34 @@ def _grid_index(lat: str, lon: str) -> list[Column]:
     return [F.round(F.col(c) * 100).cast("long").alias(name) for c, name in ((lat, "y"), (lon, "x"))]
 
 
-def _rings(reach: int) -> list[tuple[int, int]]:
-    """Distances to search at once, each band about as wide as all before it."""
-    bands, low = [], 0
-    while low <= reach:
-        bands.append((low, min(reach, 2 * low)))
-        low = bands[-1][1] + 1
-    return bands
-
-
 def nearest_readings(cells: DataFrame, readings: DataFrame, reach: int = REACH) -> DataFrame:
     """For each cell (``snapshot``, ``y``, ``x``) the readings of its fetch at the least distance up to ``reach``.
 
-    The search grows in rings, and only cells without a reading so far go on to the next.  For each ring
-    the map is cut into blocks as wide as the ring, so a cell asks at most four blocks and meets the
-    readings there only.
+    The map is cut into blocks: a cell lies in one, and a reading goes to each block it reaches, at most
+    four.  So a cell meets all readings around it in its block.  The least distance is found first, and
+    only the readings at that distance are added up.
     Columns: ``distance``, ``n_readings`` and the mean of each measure; cells without a reading are absent.
     """
     number = lambda m: F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double"))
     sums = [e for m in WEATHER_MEASURES for e in (F.sum(number(m)).alias(f"{m}_sum"), F.count(number(m)).alias(f"{m}_n"))]
-    per_cell = readings.groupBy(*AT).agg(F.count("*").alias("n_readings"), *sums).checkpoint()
+    per_cell = readings.groupBy(*AT).agg(F.count("*").alias("n_readings"), *sums)
     parts = ["n_readings", *[f"{m}_{part}" for m in WEATHER_MEASURES for part in ("sum", "n")]]
-    todo, found = cells, None
-    for low, high in _rings(reach):
-        width = 2 * high + 1
-        blocks = [F.explode(F.sequence(F.floor((F.col(c) - high) / width), F.floor((F.col(c) + high) / width))).alias(f"{c}_block") for c in ("y", "x")]
-        probes = todo.select("snapshot", F.col("y").alias("_y"), F.col("x").alias("_x"), blocks[0], "x").select("snapshot", "_y", "_x", "y_block", blocks[1])
-        placed = per_cell.withColumns({f"{c}_block": F.floor(F.col(c) / width) for c in ("y", "x")})
-        # Merged, as the planner takes the probes for no larger than the cells and would gather them all in the driver.
-        met = probes.join(placed.hint("merge"), ["snapshot", "y_block", "x_block"])
-        met = met.withColumn("distance", F.greatest(F.abs(F.col("y") - F.col("_y")), F.abs(F.col("x") - F.col("_x")))).where(F.col("distance").between(low, high))
-        by_distance = met.groupBy("snapshot", "_y", "_x", "distance").agg(*[F.sum(p).alias(p) for p in parts])
-        hits = by_distance.groupBy("snapshot", F.col("_y").alias("y"), F.col("_x").alias("x")).agg(F.min(F.struct("distance", *parts)).alias("near"))
-        hits = hits.select(*AT, "near.*").checkpoint()
-        found = hits if found is None else found.unionByName(hits)
-        todo = todo.join(hits.select(*AT).hint("merge"), AT, "left_anti")
+    width = 2 * reach + 1
+    reached = [F.explode(F.array_distinct(F.array(*[F.floor((F.col(c) + d) / width) for d in (-reach, reach)]))).alias(f"{c}_block") for c in ("y", "x")]
+    placed = per_cell.select("*", reached[0]).select("*", reached[1])
+    away = F.greatest(F.abs(F.col("y") - F.col("_y")), F.abs(F.col("x") - F.col("_x")))
+    cell = ["snapshot", "_y", "_x"]
+
+    def around(asked: DataFrame) -> DataFrame:
+        asked = asked.withColumns({f"{c}_block": F.floor(F.col(f"_{c}") / width) for c in ("y", "x")})
+        # Merged, as the planner takes the placed readings for no larger than the readings and would gather them all in the driver.
+        return asked.join(placed.hint("merge"), ["snapshot", "y_block", "x_block"])
+
+    # Both steps group by the cell alone: each then ends its task there, which holds less memory than a task doing both.
+    least = around(cells.select("snapshot", F.col("y").alias("_y"), F.col("x").alias("_x"))).where(away <= reach).groupBy(*cell).agg(F.min(away).alias("distance"))
+    near = around(least).where(away == F.col("distance")).groupBy(*cell).agg(F.min("distance").alias("distance"), *[F.sum(p).alias(p) for p in parts])
     means = [F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")).alias(m) for m in WEATHER_MEASURES]
-    return found.select(*AT, "distance", "n_readings", *means)
+    return near.select("snapshot", F.col("_y").alias("y"), F.col("_x").alias("x"), "distance", "n_readings", *means)
 
 
 def fill_weather(fires: DataFrame, weather: DataFrame, reach: int = REACH) -> DataFrame:
@@ -102,7 +93,6 @@ def weather_as_of(fires: DataFrame, readings: DataFrame) -> DataFrame:
 def fill_fire_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Weather of the nearest cells of the same fetch for every clean detection."""
     configure(spark)
-    shared_root(spark)
     return fill_weather(read_table(spark, folder, "fire_detections"), read_table(spark, folder, "weather_readings"))
 
 

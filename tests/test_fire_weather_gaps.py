@@ -75,3 +75,22 @@ def test_search_for_readings_gathers_no_cells_in_the_driver(spark):
     finally:
         spark.conf.set("spark.sql.maxBroadcastTableSize", limit)
     assert sorted((r.y, r.distance, r.n_readings, r.temperature) for r in got) == [(i * 100, 7, 1, i) for i in range(1000)]
+
+
+def test_search_for_readings_moves_cells_once(spark):
+    rng = random.Random(9)
+    place = lambda: (rng.choice("AB"), rng.randint(-45, 45), rng.randint(-45, 45))
+    asked, read = {place() for _ in range(400)}, [place() for _ in range(40)]
+    cells = spark.createDataFrame(sorted(asked), "snapshot string, y long, x long").repartition(3)
+    readings = spark.createDataFrame([(*p, float(i), None, float("nan"), 1.0) for i, p in enumerate(read)], "snapshot string, y long, x long, " + ", ".join(f"{m} double" for m in MEASURES))
+    found = gaps.nearest_readings(cells, readings)
+    expected = {}
+    for s, y, x in asked:
+        away = [(max(abs(y - v), abs(x - w)), i) for i, (t, v, w) in enumerate(read) if t == s]
+        least = min(d for d, _ in away)
+        near = [i for d, i in away if d == least]
+        if least <= 10:
+            expected[s, y, x] = (least, len(near), pytest.approx(sum(near) / len(near)), None, None, 1.0)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == expected and 0 < len(expected) < len(asked)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Repartition 3, true") == 1
