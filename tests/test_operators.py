@@ -175,6 +175,18 @@ def test_incremental_merge_resumes_after_a_write_that_died(spark, sf0001):
     assert rows_of(read_served(spark, target).collect()) == rows_of(current_detections(subset).collect())
 
 
+def test_merging_into_a_stored_table_starts_no_further_jobs(spark, sf0001):
+    fires = spark.read.parquet(f"{sf0001}/fire_detections.parquet")
+    labels = sorted(r[0] for r in fires.select("snapshot").distinct().collect())[:2]
+    target, jobs = fresh_dir(spark, "t_merge_jobs"), []
+    for label in labels:
+        spark.sparkContext.setJobGroup(f"merge {label}", "merge one fetch")
+        assert merge_fetches(fires, target, [label]) == [label]
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge {label}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] == jobs[0] > 0
+
+
 def test_message_holds_one_json_object(spark):
     from pyrocell.functions.json_codec import decode_messages
 
